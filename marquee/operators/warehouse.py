@@ -207,7 +207,7 @@ def register_new_films(cast: DataFrame, dim_film: DataFrame, min_score: float =
     both = same.unionByName(fuzzy).join(o1, "t1").join(o2, "t2")
     edges = (both.select(F.least("o1", "o2").alias("lo"), F.greatest("o1", "o2").alias("hi"), "score",
                          F.col("same"))
-             .groupBy("lo", "hi").agg(F.max("score").alias("score"), F.max("same").alias("same")))
+             .groupBy("lo", "hi").agg(F.max("score").alias("score"), F.max("same").alias("same"))).persist()
     status = _lexicographic_first_mis(spark, nodes, edges)
     films = status.where("inset").select("ord")
     films = dense_rank_total(films, ["ord"], out="film_rank")
