@@ -152,13 +152,26 @@ def chart_titles_in_order(cast: DataFrame) -> DataFrame:
     return first
 
 
-def unmatched_titles(cast: DataFrame, dim_film: DataFrame) -> DataFrame:
+def resolve_existing(cast: DataFrame, dim_film: DataFrame) -> DataFrame:
+    """Distinct chart titles (with first-row order and date) resolved against current films.
+
+    Exact lower-case lookup first, then the blocked fuzzy match for the rest.
+    The result is persisted because loads use it twice.
+    """
     titles = chart_titles_in_order(cast)
     exact = M.resolve_films_exact(titles, dim_film)
     missing = exact.where(F.col("film_key").isNull()).select("title")
     fuzzy = M.resolve_films_fuzzy(missing, dim_film)
-    none = fuzzy.where(F.col("film_key").isNull()).select("title")
-    return titles.join(none, "title")
+    keys = (exact.where(F.col("film_key").isNotNull())
+            .select("title", "film_key", F.lit("exact").alias("match"), F.lit(None).cast("double").alias("score"))
+            .unionByName(fuzzy.select("title", "film_key",
+                                      F.when(F.col("film_key").isNotNull(), F.lit("fuzzy")).alias("match"), "score")))
+    return titles.join(keys, "title", "left").persist()
+
+
+def unmatched_titles(cast: DataFrame, dim_film: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
+    resolved = resolve_existing(cast, dim_film) if resolved is None else resolved
+    return resolved.where(F.col("film_key").isNull()).select("title", "written_at", "file_name", "line_no", "date")
 
 
 def _lexicographic_first_mis(spark, nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -186,14 +199,15 @@ def _lexicographic_first_mis(spark, nodes: DataFrame, edges: DataFrame, max_roun
     return status
 
 
-def register_new_films(cast: DataFrame, dim_film: DataFrame, min_score: float = M.MIN_SCORE) -> DataFrame:
+def register_new_films(cast: DataFrame, dim_film: DataFrame, min_score: float = M.MIN_SCORE,
+                       resolved: DataFrame | None = None) -> DataFrame:
     """New films for unmatched chart titles, later titles matching earlier new films.
 
     Returns one row per unmatched title: the registering title, its film rank
     and key (maximum existing key plus rank) and the registering row's date.
     """
     spark = cast.sparkSession
-    un = unmatched_titles(cast, dim_film)
+    un = unmatched_titles(cast, dim_film, resolved)
     nodes = dense_rank_total(un, ["written_at", "file_name", "line_no", "title"], out="ord").cache()
     pairs = M.similar_pairs(nodes, "title", nodes, "title", min_score)
     lowered = nodes.select(F.lower("title").alias("low"), "title", "ord")
@@ -253,20 +267,18 @@ def source_key_column(source_col: str = "source"):
     return F.when(blank, F.lit(CH.DEFAULT_SOURCE_KEY).cast("long")).otherwise(F.try_element_at(lookup, name))
 
 
-def resolve_film_keys(cast: DataFrame, dim_film: DataFrame, registered: DataFrame | None = None) -> DataFrame:
+def resolve_film_keys(cast: DataFrame, dim_film: DataFrame, registered: DataFrame | None = None,
+                      resolved: DataFrame | None = None) -> DataFrame:
     """Film key per distinct chart title: exact, then fuzzy, then newly registered."""
-    titles = cast.where(F.col("title").isNotNull()).select("title").distinct()
-    exact = M.resolve_films_exact(titles, dim_film)
-    missing = exact.where(F.col("film_key").isNull()).select("title")
-    fuzzy = M.resolve_films_fuzzy(missing, dim_film).where(F.col("film_key").isNotNull())
+    resolved = resolve_existing(cast, dim_film) if resolved is None else resolved
     if registered is None:
-        registered = register_new_films(cast, dim_film)
-    return (exact.where(F.col("film_key").isNotNull()).select("title", "film_key", F.lit("exact").alias("match"))
-            .unionByName(fuzzy.select("title", "film_key", F.lit("fuzzy").alias("match")))
-            .unionByName(registered.select("title", "film_key", F.lit("new").alias("match"))))
+        registered = register_new_films(cast, dim_film, resolved=resolved)
+    found = resolved.where(F.col("film_key").isNotNull()).select("title", "film_key", "match")
+    return found.unionByName(registered.select("title", "film_key", F.lit("new").alias("match")))
 
 
-def load_daily_fact(cast: DataFrame, dim_film: DataFrame, fact: DataFrame, registered: DataFrame | None = None):
+def load_daily_fact(cast: DataFrame, dim_film: DataFrame, fact: DataFrame, registered: DataFrame | None = None,
+                    resolved: DataFrame | None = None):
     """Facts to insert from a cast chart, plus the rows that could not be loaded.
 
     Rows need a date, a rank of 1 to 10, a non-negative gross and a known
@@ -274,7 +286,7 @@ def load_daily_fact(cast: DataFrame, dim_film: DataFrame, fact: DataFrame, regis
     file_name, line_no); keys already stored are skipped, so a second load of
     the same chart inserts nothing. Returns (new facts, rejected rows, keys).
     """
-    keys = resolve_film_keys(cast, dim_film, registered)
+    keys = resolve_film_keys(cast, dim_film, registered, resolved)
     rows = cast.withColumn("source_key", source_key_column()).join(keys.select("title", "film_key"), "title", "left")
     ok = (F.col("date").isNotNull() & F.col("rank").between(1, 10) & F.col("gross_eur").isNotNull()
           & (F.col("gross_eur") >= 0) & F.col("source_key").isNotNull() & F.col("film_key").isNotNull())

@@ -123,8 +123,9 @@ def load_chart(spark: SparkSession, chart_csv: DataFrame, dim_film: DataFrame, f
                film_out: str, fact_out: str, created_at: dt.datetime):
     """Load a raw chart: new films are written before new facts so a retry converges."""
     cast = CH.cast_chart(chart_csv)
-    registered = W.register_new_films(cast, dim_film).persist()
-    new_facts, rejected, _ = W.load_daily_fact(cast, dim_film, fact, registered)
+    resolved = W.resolve_existing(cast, dim_film)
+    registered = W.register_new_films(cast, dim_film, resolved=resolved).persist()
+    new_facts, rejected, _ = W.load_daily_fact(cast, dim_film, fact, registered, resolved)
     films = dim_film.unionByName(W.new_film_rows(registered, created_at), allowMissingColumns=True)
     films.write.mode("overwrite").parquet(film_out)
     facts = fact.unionByName(new_facts.withColumn("created_at", F.lit(created_at).cast("timestamp_ntz")))
