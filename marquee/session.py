@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -46,3 +47,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="marquee-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def make_importable_on_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package when it runs from a source tree.
+
+    Pandas UDFs defined in the package are pickled by reference, so every
+    worker must be able to import ``marquee``. On a cluster ship the package
+    with ``spark-submit --py-files marquee.zip``; for a session started from a
+    checkout this adds the checkout to the workers' ``PYTHONPATH``.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    parts = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in parts:
+        env["PYTHONPATH"] = os.pathsep.join(parts + [root])

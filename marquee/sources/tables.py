@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.session import make_importable_on_workers
+
 RAW_TABLES = (
     "web_pages", "grid_pages", "chart_csv", "catalog_search", "catalog_details",
 )
@@ -34,6 +36,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        make_importable_on_workers(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
