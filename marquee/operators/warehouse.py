@@ -174,20 +174,25 @@ def unmatched_titles(cast: DataFrame, dim_film: DataFrame, resolved: DataFrame |
     return resolved.where(F.col("film_key").isNull()).select("title", "written_at", "file_name", "line_no", "date")
 
 
-def _lexicographic_first_mis(spark, nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _lexicographic_first_mis(spark, nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
+                             checkpoint_every: int = 8) -> DataFrame:
     """Greedy independent set in ``ord`` order, computed in rounds.
 
     A node joins when none of its earlier neighbours is in; it drops out when
     one is. Each round decides every node whose earlier neighbours are all
     decided, which gives exactly the sequential greedy result (Blelloch,
-    Fineman and Shun, SPAA 2012). Rounds are checkpointed to keep lineage short.
+    Fineman and Shun, SPAA 2012). Nodes without edges are decided up front;
+    only the rest iterate. Rounds are persisted, and every few rounds the
+    state is checkpointed to the shared checkpoint folder to cut lineage.
     """
     ensure_checkpoint_dir(spark)
-    status = nodes.select("ord", F.lit(None).cast("boolean").alias("inset"))
+    linked = (edges.select(F.col("lo").alias("ord")).unionByName(edges.select(F.col("hi").alias("ord")))
+              .distinct())
+    isolated = nodes.select("ord").join(linked, "ord", "left_anti").select("ord", F.lit(True).alias("inset"))
+    status = linked.select("ord", F.lit(None).cast("boolean").alias("inset")).checkpoint()
     earlier = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
-    for _ in range(max_rounds):
-        if status.where(F.col("inset").isNull()).limit(1).count() == 0:
-            break
+    previous = None
+    for rnd in range(1, max_rounds + 1):
         info = (earlier.join(status.select(F.col("ord").alias("u"), F.col("inset").alias("u_in")), "u")
                 .groupBy("v").agg(F.max(F.col("u_in").cast("int")).alias("any_in"),
                                   F.count_if(F.col("u_in").isNull()).alias("open")))
@@ -195,20 +200,35 @@ def _lexicographic_first_mis(spark, nodes: DataFrame, edges: DataFrame, max_roun
         new_in = (F.when(F.col("inset").isNotNull(), F.col("inset"))
                   .when(F.col("any_in") == 1, F.lit(False))
                   .when(F.coalesce(F.col("open"), F.lit(0)) == 0, F.lit(True)))
-        status = step.select("ord", new_in.alias("inset")).checkpoint()
-    return status
+        status = step.select("ord", new_in.alias("inset"))
+        status = status.checkpoint() if rnd % checkpoint_every == 0 else status.persist()
+        open_nodes = status.where(F.col("inset").isNull()).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = status
+        if open_nodes == 0:
+            break
+    return status.unionByName(isolated)
 
 
 def register_new_films(cast: DataFrame, dim_film: DataFrame, min_score: float = M.MIN_SCORE,
                        resolved: DataFrame | None = None) -> DataFrame:
-    """New films for unmatched chart titles, later titles matching earlier new films.
+    """New films for unmatched chart titles, later titles matching earlier new ones.
+
+    Titles are taken in order of their first row. Each joins the earliest new
+    film with the same lower-cased title, else the best new film scoring at
+    least ``min_score`` (ties to the earliest), else registers a film. That is
+    the lexicographically first independent set of the similarity graph, so
+    the graph is built with the blocked similarity join and solved in rounds.
 
     Returns one row per unmatched title: the registering title, its film rank
     and key (maximum existing key plus rank) and the registering row's date.
+    The small result is checkpointed because loads use it several times.
     """
     spark = cast.sparkSession
+    ensure_checkpoint_dir(spark)
     un = unmatched_titles(cast, dim_film, resolved)
-    nodes = dense_rank_total(un, ["written_at", "file_name", "line_no", "title"], out="ord").cache()
+    nodes = dense_rank_total(un, ["written_at", "file_name", "line_no", "title"], out="ord").checkpoint()
     pairs = M.similar_pairs(nodes, "title", nodes, "title", min_score)
     lowered = nodes.select(F.lower("title").alias("low"), "title", "ord")
     same = (lowered.alias("a").join(lowered.alias("b"), "low")
@@ -221,10 +241,9 @@ def register_new_films(cast: DataFrame, dim_film: DataFrame, min_score: float =
     both = same.unionByName(fuzzy).join(o1, "t1").join(o2, "t2")
     edges = (both.select(F.least("o1", "o2").alias("lo"), F.greatest("o1", "o2").alias("hi"), "score",
                          F.col("same"))
-             .groupBy("lo", "hi").agg(F.max("score").alias("score"), F.max("same").alias("same"))).persist()
+             .groupBy("lo", "hi").agg(F.max("score").alias("score"), F.max("same").alias("same"))).checkpoint()
     status = _lexicographic_first_mis(spark, nodes, edges)
-    films = status.where("inset").select("ord")
-    films = dense_rank_total(films, ["ord"], out="film_rank")
+    films = dense_rank_total(status.where("inset").select("ord"), ["ord"], out="film_rank").checkpoint()
     # each non-registering title joins its best earlier registered neighbour
     cand = (edges.join(films.select(F.col("ord").alias("lo"), "film_rank"), "lo")
             .join(status.where(~F.col("inset")).select(F.col("ord").alias("hi")), "hi"))
@@ -238,7 +257,7 @@ def register_new_films(cast: DataFrame, dim_film: DataFrame, min_score: float =
            .join(nodes.select(F.col("ord").alias("member"), "title"), "member")
            .select("title", "new_film_title", "film_rank", (F.lit(max_key) + F.col("film_rank")).alias("film_key"),
                    "valid_from"))
-    return out
+    return out.checkpoint()
 
 
 def new_film_rows(registered: DataFrame, created_at=None) -> DataFrame:
