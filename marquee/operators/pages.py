@@ -196,6 +196,16 @@ def parse_article_pages(pages: DataFrame) -> DataFrame:
     return out.dropDuplicates(list(PAGE_KEY))
 
 
+def persisted_parse(pages: DataFrame) -> DataFrame:
+    """:func:`parse_article_pages`, kept (memory, then disk) for plans that read it more than once.
+
+    Entries, prose titles and the prose override all start from the parsed
+    pages; without this each branch would run the HTML parse again. Only the
+    extracted text is kept, never the html.
+    """
+    return parse_article_pages(pages).persist()
+
+
 def author_hash(author: Column) -> Column:
     return F.when(author.isNotNull(), F.substring(F.sha2(author, 256), 1, 16))
 
@@ -241,8 +251,13 @@ def _anchored(p: str) -> str:
 
 
 def _number(text: Column) -> Column:
-    s = F.regexp_replace(text, "[.,]", "")
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("long"))
+    """Digits left after deleting '.' and ',' as a long; null for anything else or overflow.
+
+    One extract-then-cast chain, so each field's text appears once in the
+    generated code.
+    """
+    digits = F.regexp_extract(F.regexp_replace(text, "[.,]", ""), "^([0-9]+)$", 1)
+    return F.nullif(digits, F.lit("")).try_cast("long")
 
 
 _GROUPS_A = {"rank": 1, "title": 2, "gross": 3, "admissions": 4, "cinemas": 5, "total": 6}
@@ -299,13 +314,13 @@ def chart_entries(parsed: DataFrame, formats: dict | None = None) -> DataFrame:
                          F.split(_groups_text(F.col("line"), F.col("kind")), _SEP).alias("g"))
 
     def part(name):
-        v = F.get(F.col("g"), _FIELDS.index(name))
-        return F.when(v != "", v)
+        return F.get(F.col("g"), _FIELDS.index(name))
 
+    title = part("title")
     return split.select(
         "url", "fetched_at", "page_hash", (F.col("pos") + 1).cast("int").alias("line_pos"),
         _number(part("rank")).alias("rank"),
-        T.strip_ws(part("title")).alias("title"),
+        T.strip_ws(F.when(title != "", title)).alias("title"),
         _number(part("gross")).alias("gross_eur"),
         _number(part("admissions")).alias("admissions"),
         _number(part("cinemas")).alias("cinemas"),
@@ -343,7 +358,7 @@ def prose_figures(titles: DataFrame) -> DataFrame:
     """The first euro amount and the first cinema count quoted in each titled paragraph."""
     def first(pat):
         v = F.regexp_extract(F.col("text"), pat, 1)
-        return _number(F.when(v != "", v))
+        return _number(v)
 
     out = titles.select("url", "fetched_at", "page_hash", "para_pos", "title",
                         first(EURO_FIGURE).alias("euro"), first(CINEMA_FIGURE).alias("cinemas"))
@@ -398,13 +413,12 @@ def article_chart(web_pages: DataFrame, formats: dict | None = None, max_rank: i
     and the article source, reduced to the first row per (date, rank, title)
     in (url, line) order, and filtered to plausible ranks and gross.
     """
-    snaps = latest_page_snapshots(web_pages).withColumn("date", daily_link_date(F.col("url"))) \
-        .where(F.col("date").isNotNull())
-    parsed = parse_article_pages(snaps.select("url", "fetched_at", "html"))
+    snaps = latest_page_snapshots(web_pages).where(daily_link_date(F.col("url")).isNotNull())
+    parsed = persisted_parse(snaps.select("url", "fetched_at", "html"))
     entries = chart_entries(parsed, formats)
     titles = prose_titles(parsed)
     over = prose_match_override(entries, prose_figures(titles))
-    dated = over.join(snaps.select("url", "fetched_at", "date"), ["url", "fetched_at"])
+    dated = over.withColumn("date", daily_link_date(F.col("url")))
     rows = dated.select(*[c for c in RAW_CHART_COLUMNS if c != "source"], "url", "line_pos") \
         .withColumn("source", F.lit(ARTICLE_SOURCE_NAME))
     first = first_by(rows, ["date", "rank", "title"], ["url", "line_pos"])

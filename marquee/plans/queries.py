@@ -383,7 +383,7 @@ def prose_figures(spark, folder):
 
 
 def prose_match_override(spark, folder):
-    parsed = _parsed(spark, folder)
+    parsed = P.persisted_parse(_t(spark, folder).web_pages)
     out = P.prose_match_override(P.chart_entries(parsed), P.prose_figures(P.prose_titles(parsed)))
     return out.drop("page_hash")
 
