@@ -286,3 +286,25 @@ def warehouse_integrity_checks(dim_film: DataFrame, fact: DataFrame, dim_distrib
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def film_weekly_holdover(preferred: DataFrame) -> DataFrame:
+    """Gross per film and cinema week against the film's previous week.
+
+    ``preferred`` holds preferred_source_rows (one fact per day and title, with
+    ``film_id``). Weeks run Thursday to Wednesday. ``prev_gross`` is the gross
+    of the week right before, null when the film did not chart then;
+    ``holdover`` is gross over ``prev_gross``, null without one or when it is 0.
+    Days are summed into weeks before the window, so the per-film window sees
+    one row per charted week however many facts a film has.
+    """
+    weekly = (with_date(preferred)
+              .groupBy("film_id", D.week_start_thursday("date").alias("week_start"))
+              .agg(F.sum("gross_eur").cast("long").alias("gross"),
+                   F.countDistinct("date_key").cast("long").alias("days")))
+    w = Window.partitionBy("film_id").orderBy("week_start")
+    consecutive = F.lag("week_start").over(w) == F.date_sub("week_start", 7)
+    prev = F.when(consecutive, F.lag("gross").over(w))
+    out = weekly.select("film_id", "week_start", "gross", "days", prev.alias("prev_gross"))
+    ratio = F.when(F.col("prev_gross") != 0, F.col("gross") / F.col("prev_gross"))
+    return out.withColumn("holdover", ratio)

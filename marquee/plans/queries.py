@@ -189,6 +189,11 @@ def film_run_summary(spark, folder):
     return FA.film_run_summary(_preferred(_t(spark, folder)))
 
 
+def film_weekly_holdover(spark, folder):
+    """Each film's gross per cinema week and its ratio to the week before."""
+    return FA.film_weekly_holdover(_preferred(_t(spark, folder)))
+
+
 def distributor_weekly_share(spark, folder):
     t = _t(spark, folder)
     return FA.distributor_weekly_share(_preferred(t), t.dim_film, t.dim_distributor)
