@@ -47,11 +47,12 @@ def kpi_ratios(fact: DataFrame) -> DataFrame:
 
 def peak_rank(fact: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Best rank, the first date at that rank, and distinct chart days per film."""
-    facts = with_date(stored_facts(fact))
+    # Bounds as yyyymmdd integers on date_key, so the range reaches the Parquet scan.
     if start is not None:
-        facts = facts.where(F.col("date") >= F.lit(start))
+        fact = fact.where(F.col("date_key") >= int(start.strftime("%Y%m%d")))
     if end is not None:
-        facts = facts.where(F.col("date") <= F.lit(end))
+        fact = fact.where(F.col("date_key") <= int(end.strftime("%Y%m%d")))
+    facts = with_date(stored_facts(fact))
     best = F.min(F.struct("rank", "date"))
     return (facts.where(F.col("rank").isNotNull())
             .groupBy("film_key")

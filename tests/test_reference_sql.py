@@ -21,6 +21,8 @@ def _norm(value):
         if math.isnan(value):
             return None
         return int(value) if value.is_integer() else round(value, 6)
+    if isinstance(value, (list, tuple)) or type(value).__name__ == "ndarray":
+        return tuple(_norm(v) for v in value)
     if hasattr(value, "item"):  # numpy scalars
         return _norm(value.item())
     if isinstance(value, dt.datetime):
