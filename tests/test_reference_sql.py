@@ -51,11 +51,16 @@ def duckdb_result(folder, sql):
     return con.execute(sql).df()
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, sf001, name):
-    got = getattr(Q, name)(spark, sf001)
+def test_query_matches_reference_sql(spark, data_root, folder_name, name):
+    """sf0.01, and the small copy with nulls and repeated rows and keys where it exists."""
+    folder = os.path.join(data_root, folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {folder_name} tables")
+    got = getattr(Q, name)(spark, folder)
     columns = got.columns
-    expected = duckdb_result(sf001, SQL[name])
+    expected = duckdb_result(folder, SQL[name])
     assert list(expected.columns) == columns
     mine = _rows(got.toPandas(), columns)
     theirs = _rows(expected, columns)
