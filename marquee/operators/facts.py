@@ -150,11 +150,12 @@ def film_run_summary(preferred: DataFrame) -> DataFrame:
                  last_total.alias("last_total")))
 
 
-def distributor_weekly_share(preferred: DataFrame, dim_film: DataFrame, dim_distributor: DataFrame) -> DataFrame:
-    """Each distributor's share of weekly gross, by the film version valid on the fact's date.
+def facts_with_distributor(preferred: DataFrame, dim_film: DataFrame, dim_distributor: DataFrame) -> DataFrame:
+    """Preferred facts with the name of the distributor valid on each fact's date.
 
     The version lookup is an equi-join on ``film_id`` with a range filter; a
-    film has a handful of versions, so the join does not fan out.
+    film has a handful of versions, so the join does not fan out. No valid
+    version, no distributor or an unknown key gives 'unknown'.
     """
     facts = with_date(preferred).select("date_key", "title_lower", "film_id", "date", "gross_eur")
     versions = dim_film.select("film_id", "distributor_key", "valid_from", "valid_to")
@@ -162,16 +163,34 @@ def distributor_weekly_share(preferred: DataFrame, dim_film: DataFrame, dim_dist
             & (facts.date <= versions.valid_to))
     matched = (facts.join(versions, cond, "left")
                .groupBy("date_key", "title_lower")
-               .agg(F.first("date").alias("date"), F.first("gross_eur").alias("gross_eur"),
+               .agg(F.first(facts.film_id).alias("film_id"), F.first("date").alias("date"),
+                    F.first("gross_eur").alias("gross_eur"),
                     F.max_by("distributor_key", "valid_from").alias("distributor_key")))
-    named = (matched.join(F.broadcast(dim_distributor.select("distributor_key", "name")), "distributor_key", "left")
-             .withColumn("distributor", F.coalesce("name", F.lit("unknown"))))
-    weekly = (named.groupBy(D.week_start_thursday("date").alias("week_start"), "distributor")
+    return (matched.join(F.broadcast(dim_distributor.select("distributor_key", "name")), "distributor_key", "left")
+            .withColumn("distributor", F.coalesce("name", F.lit("unknown")))
+            .withColumn("week_start", D.week_start_thursday("date")))
+
+
+def distributor_weekly_share(preferred: DataFrame, dim_film: DataFrame, dim_distributor: DataFrame) -> DataFrame:
+    """Each distributor's share of weekly gross, by the film version valid on the fact's date."""
+    named = facts_with_distributor(preferred, dim_film, dim_distributor)
+    weekly = (named.groupBy("week_start", "distributor")
               .agg(F.sum("gross_eur").cast("long").alias("gross")))
     total = F.sum("gross").over(Window.partitionBy("week_start"))
     return weekly.withColumn("share", F.when(total != 0, F.col("gross") / total))
 
 
+def distributor_film_count(preferred: DataFrame, dim_film: DataFrame, dim_distributor: DataFrame) -> DataFrame:
+    """Films each distributor has in the chart per cinema week, and their chart days.
+
+    A film whose distributor changes within a week counts for both.
+    """
+    named = facts_with_distributor(preferred, dim_film, dim_distributor)
+    return (named.groupBy("week_start", "distributor")
+            .agg(F.countDistinct("film_id").cast("long").alias("films"),
+                 F.count("*").cast("long").alias("film_days")))
+
+
 def source_disagreement(fact: DataFrame) -> DataFrame:
     """Same day and film in both sources, where gross or rank differ."""
     facts = stored_facts(fact)

@@ -199,6 +199,12 @@ def distributor_weekly_share(spark, folder):
     return FA.distributor_weekly_share(_preferred(t), t.dim_film, t.dim_distributor)
 
 
+def distributor_film_count(spark, folder):
+    """Films per distributor and cinema week, crediting the distributor valid on each day."""
+    t = _t(spark, folder)
+    return FA.distributor_film_count(_preferred(t), t.dim_film, t.dim_distributor)
+
+
 def source_disagreement(spark, folder):
     return FA.source_disagreement(_t(spark, folder).fact_box_office_daily)
 
