@@ -328,3 +328,33 @@ def film_weekly_holdover(preferred: DataFrame) -> DataFrame:
     out = weekly.select("film_id", "week_start", "gross", "days", prev.alias("prev_gross"))
     ratio = F.when(F.col("prev_gross") != 0, F.col("gross") / F.col("prev_gross"))
     return out.withColumn("holdover", ratio)
+
+
+# Days around a holiday that share its weekday: one to four weeks before and after.
+UPLIFT_OFFSETS = (-28, -21, -14, -7, 7, 14, 21, 28)
+
+
+def holiday_uplift(preferred: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Market gross on each public holiday against the same weekday in the weeks around it.
+
+    ``holidays`` holds holiday_flags rows (full_date, is_holiday, holiday_name).
+    Daily gross sums the preferred facts of the day. The baseline is the mean
+    daily gross of the days 7, 14, 21 and 28 days before and after that have
+    facts and are not holidays; ``uplift`` is gross over baseline, null without
+    a baseline or when it is 0. Holidays without facts give no row.
+    """
+    daily = with_date(preferred).groupBy("date").agg(F.sum("gross_eur").cast("long").alias("gross"))
+    hol = holidays.where(F.col("is_holiday")).select(F.col("full_date").alias("date"), "holiday_name")
+    on_day = hol.join(daily, "date")
+    offsets = F.array(*[F.lit(k) for k in UPLIFT_OFFSETS])
+    around = on_day.select("date", F.explode(offsets).alias("k")).select(
+        "date", F.date_add("date", F.col("k")).alias("other"))
+    plain = daily.join(hol.select("date"), "date", "left_anti").select(
+        F.col("date").alias("other"), F.col("gross").alias("other_gross"))
+    base = around.join(plain, "other").groupBy("date").agg(
+        F.avg("other_gross").alias("baseline"), F.count("*").cast("long").alias("baseline_days"))
+    out = on_day.join(base, "date", "left")
+    return out.select(
+        "date", "holiday_name", "gross", "baseline",
+        F.coalesce("baseline_days", F.lit(0).cast("long")).alias("baseline_days"),
+        F.when(F.col("baseline") != 0, F.col("gross") / F.col("baseline")).alias("uplift"))

@@ -147,6 +147,13 @@ def holiday_flags(spark, folder):
     return CA.holiday_flags(_t(spark, folder).fact_box_office_daily)
 
 
+def holiday_uplift(spark, folder):
+    """Market gross on public holidays against the same weekday in the four weeks around."""
+    t = _t(spark, folder)
+    fact = t.fact_box_office_daily
+    return FA.holiday_uplift(FA.preferred_source_rows(fact, t.dim_film), CA.holiday_flags(fact))
+
+
 def cinema_weeks(spark, folder):
     return CA.cinema_weeks(_t(spark, folder).fact_box_office_daily)
 
