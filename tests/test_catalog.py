@@ -1,5 +1,6 @@
 """Catalog hits and detail merges equal a direct reading of the saved JSON with the json module."""
 
+import collections
 import datetime as dt
 import json
 import os
@@ -139,3 +140,50 @@ def test_genre_bridge_matches_json_reading(spark, data_root, folder_name):
                 want[key] = want.get(key, False) or pos == 0
     got = {(r["film_key"], r["genre_key"]): r["is_primary"] for r in Q.film_genre_bridge(spark, folder).collect()}
     assert got == want
+
+
+def film_metadata(folder):
+    """One row per title_norm: the hit of the chart title that sorts first by code point."""
+    titles = sorted(r[0] for r in duckdb.sql(
+        f"SELECT DISTINCT title FROM read_parquet('{folder}/chart_csv.parquet') WHERE title IS NOT NULL").fetchall())
+    hits = top_hits(folder)
+    out = {}
+    for title in titles:
+        hit = hits.get(title)
+        if hit is not None and hit[0] not in out:
+            out[hit[0]] = hit[1:8]
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_film_metadata_matches_json_reading(spark, data_root, folder_name):
+    folder = _folder(data_root, folder_name)
+    rows = Q.build_film_metadata(spark, folder).collect()
+    got = {r["title_norm"]: (r["tmdb_id"], r["original_title"], r["release_date"], r["original_language"],
+                             None if r["popularity"] is None else round(r["popularity"], 6),
+                             None if r["vote_average"] is None else round(r["vote_average"], 6), r["vote_count"])
+           for r in rows}
+    assert len(rows) == len(got)
+    assert got == film_metadata(folder)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_unique_check_counts_repeated_ids(spark, data_root, folder_name):
+    folder = _folder(data_root, folder_name)
+    counts = collections.Counter(v[0] for v in film_metadata(folder).values() if v[0] is not None)
+    want = {k: n for k, n in counts.items() if n > 1}
+    got = {r["tmdb_id"]: r["occurrences"] for r in Q.contract_unique_check(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_key_check_lists_shared_title_keys(spark, data_root, folder_name):
+    folder = _folder(data_root, folder_name)
+    by_key = collections.defaultdict(list)
+    for hit in top_hits(folder).values():
+        by_key[hit[0]].append(hit[1])
+    want = {k: (len(ids), tuple(sorted({i for i in ids if i is not None}))) for k, ids in by_key.items()
+            if len(ids) > 1}
+    got = {r["title_norm"]: (r["occurrences"], tuple(r["tmdb_ids"] or ())) for r in
+           Q.metadata_key_check(spark, folder).collect()}
+    assert got == want
