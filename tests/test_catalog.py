@@ -187,3 +187,37 @@ def test_key_check_lists_shared_title_keys(spark, data_root, folder_name):
     got = {r["title_norm"]: (r["occurrences"], tuple(r["tmdb_ids"] or ())) for r in
            Q.metadata_key_check(spark, folder).collect()}
     assert got == want
+
+
+def _merged(hit, doc):
+    """Values a detail merge writes: the detail document's when there is one, else the hit's."""
+    if doc is None:
+        return (hit[1], hit[2], None, None, hit[3])
+    crew = (doc.get("credits") or {}).get("crew") or []
+    director = next((c.get("name") for c in crew if isinstance(c, dict) and c.get("job") == "Director"), None)
+    runtime = _num(doc.get("runtime"), int)
+    return (hit[1], doc.get("original_title"), director, runtime if runtime else None, _iso(doc.get("release_date")))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_enrichment_matches_sequential_replay(spark, data_root, folder_name):
+    folder = _folder(data_root, folder_name)
+    hits, docs = top_hits(folder), details(folder)
+    cols = ("film_key", "tmdb_id", "title_orig", "director", "runtime_min", "release_date", "is_current",
+            "title_cineguru")
+    films = duckdb.sql(f"SELECT {', '.join(cols)} FROM read_parquet('{folder}/dim_film.parquet')").fetchall()
+    taken = {f[1] for f in films if f[6] and f[1] is not None}
+    want = {f[0]: f[1:6] for f in films}
+    enriched = 0
+    for f in sorted((f for f in films if f[6] and f[1] is None), key=lambda f: f[0]):
+        hit = hits.get(f[7])
+        if hit is None or hit[1] is None or hit[1] in taken:
+            continue
+        taken.add(hit[1])
+        want[f[0]] = _merged(hit, docs.get(hit[1]))
+        enriched += 1
+    rows = Q.enrich_film_dimension(spark, folder).collect()
+    got = {r["film_key"]: tuple(r[c] for c in cols[1:6]) for r in rows}
+    assert len(rows) == len(films)
+    assert got == want
+    assert enriched > 0 or folder_name == "odd"
