@@ -164,3 +164,29 @@ def test_grid_header_map_matches_direct_reading(spark, data_root, folder_name):
                                    for f, p in positions(first_table(html)).items())
     got = collections.Counter(tuple(r) for r in Q.grid_header_map(spark, folder).collect())
     assert got == expected
+
+
+def null_first(v):
+    return (v is not None, v)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_grid_chart_keeps_earliest_fetch_per_date_rank_title(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    pages = duckdb.sql(f"SELECT url, fetched_at, chart_date, html FROM read_parquet('{folder}/grid_pages.parquet') "
+                       "WHERE html IS NOT NULL AND html <> ''").fetchall()
+    best = {}
+    for url, fetched, chart_date, html in pages:
+        for row in read_page(url, chart_date, html):
+            rank, title = row[3], row[4]
+            if not 1 <= rank <= 10:
+                continue
+            order = (null_first(fetched), url, row[2])
+            key = (chart_date, rank, title)
+            if key not in best or order < best[key][0]:
+                best[key] = (order, row)
+    expected = collections.Counter(
+        (r[1], r[3], r[4], r[8], r[9], None, None, r[10], "CINETEL") for _, r in best.values())
+    got = collections.Counter(tuple(r) for r in Q.ingest_grid(spark, folder).collect())
+    assert expected, "the grid pages should hold ranks 1 to 10"
+    assert got == expected
