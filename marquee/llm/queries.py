@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import find_items
 from marquee.llm.language_id import predict_documents
+from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.packing import pack_documents
 from marquee.llm.top_k import top_k
 from marquee.llm.warc import archive_and_read
@@ -46,3 +47,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold an item of the benchmark, with the items."""
     tables = Tables(spark, folder)
     return find_items(tables.documents, tables.benchmark)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-identical documents that each document belongs to, by pairs of words."""
+    return near_duplicates(Tables(spark, folder).documents, shingle_words=2)
