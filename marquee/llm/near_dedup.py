@@ -34,6 +34,10 @@ COORDINATES = 32
 MIN_AGREEING = 16
 _PREFIX = COORDINATES - MIN_AGREEING + 1
 _BUCKETS = 1 << 17
+#: Lists with more documents are worth a closer look at their shingles.
+_CROWDED = 100
+#: Shingles of crowded documents count as rare up to this number of documents.
+_RARE = 16
 _seeds = np.random.default_rng(7).integers(0, 2**63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
 
 
@@ -141,6 +145,63 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, size: int
     return scratch.save(with_both(likely, docs, "text").mapInArrow(similar, "a long, b long"), f"links-{name}")
 
 
+def _rare_shingles(postings: DataFrame, source: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """Shingles that few other documents have, for the documents in crowded lists."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches, "text", 1 << 20):
+            sets = shingle_sets(text_bytes(batch.column("text")), size)
+            rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)),
+                                              pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+
+    lists = scratch.save(postings.groupBy("key").count().where(F.col("count") > _CROWDED), "crowded-lists")
+    crowded = scratch.save(postings.join(lists, "key", "left_semi").select("id").distinct(), "crowded")
+    shingles = scratch.save(source.join(crowded, "id", "left_semi").mapInArrow(explode, "id long, shingle long"), "shingles")
+    rare = scratch.save(shingles.groupBy("shingle").count().where(F.col("count") <= _RARE), "rare-shingles")
+    found = scratch.save(shingles.join(rare, "shingle", "left_semi"), "rare")
+    scratch.release("shingles", "rare-shingles", "crowded-lists", "crowded")
+    return found
+
+
+def _still_apart(postings: DataFrame, grouped: DataFrame, rare: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs in different components that may still be similar enough.
+
+    Two documents share a rare shingle, which pairs them directly, or at most
+    the shingles that are not rare, which rules out most pairs of copies that
+    were each edited in their own way. Under each key, members outside its
+    largest component are paired with the others.
+    """
+    placed = scratch.save(postings.join(grouped, postings["id"] == grouped["node"], "left")
+                          .withColumn("component", F.coalesce("component", "id"))
+                          .select("key", "id", "n", "common", "component"), "placed")
+    apart = scratch.save(
+        placed.groupBy("key", "component").agg(F.count("*").alias("members"), F.min("n").alias("least_n"))
+        .groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"),
+                            F.count("*").alias("parts"), F.min("least_n").alias("least_n"))
+        .where("parts > 1").drop("parts"), "apart")
+    rest = scratch.save(placed.join(apart, "key"), "rest")
+
+    def possible(shared, total):
+        return 100 * shared >= percent * (total - shared)
+
+    outside = rest.where((F.col("component") != F.col("main"))
+                         & possible(F.col("common"), F.col("n") + F.greatest("least_n", "common")))
+    other = rest.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
+                        F.col("common").alias("other_common"))
+    once = (F.col("other") == F.col("main")) | (F.col("id") < F.col("b"))
+    fits = possible(F.least("common", "other_common"), F.col("n") + F.col("m"))
+    by_key = (outside.join(other, "key").where((F.col("component") != F.col("other")) & once & fits)
+              .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")))
+
+    members = placed.select("id", "n", "component").distinct()
+    few = scratch.save(rare.join(members, "id"), "rare-members")
+    partner = few.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+    by_shingle = (few.join(partner, "shingle")
+                  .where((F.col("id") < F.col("b")) & (F.col("component") != F.col("other"))
+                         & possible(F.least("n", "m"), F.col("n") + F.col("m"))).select(F.col("id").alias("a"), "b"))
+    return by_key.unionByName(by_shingle).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text: str = "text",
                     id_col: str = "doc_id") -> DataFrame:
     """Component of every document under links of at least ``percent`` percent similarity.
@@ -158,24 +219,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     # The largest set below which only equal sets are similar enough needs no search.
     postings = scratch.save(_postings(distinct.where(F.col("n") * (100 - percent) >= percent)), "postings")
+    rare = _rare_shingles(postings, source, shingle_words, scratch)
+    own = scratch.save(rare.groupBy("id").agg(F.count("*").alias("own")), "own")
+    postings = scratch.save(postings.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+                            .drop("own"), "bounded-postings")
+    scratch.release("postings")
     leaders = scratch.save(
-        postings.groupBy("key").agg(F.max_by(F.struct(F.col("id").alias("b"), F.col("n").alias("m")),
-                                             F.struct("typical", "id")).alias("leader"), F.count("*").alias("posted"))
+        postings.groupBy("key").agg(
+            F.max_by(F.struct(F.col("id").alias("b"), F.col("n").alias("m")),
+                     F.struct(F.col("common") / F.col("n"), "typical", "id")).alias("leader"), F.count("*").alias("posted"))
         .where("posted > 1").select("key", "leader.*"), "leaders")
     near_size = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-    ordered = [F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")]
-    first = postings.join(leaders, "key").where((F.col("id") != F.col("b")) & near_size).select(*ordered).distinct()
+    first = (postings.join(leaders, "key").where((F.col("id") != F.col("b")) & near_size)
+             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
     links = _confirmed(first, distinct, source, shingle_words, percent, scratch, "leaders")
 
     grouped = scratch.save(connected_components(links), "grouped")
-    placed = scratch.save(postings.join(grouped, postings["id"] == grouped["node"], "left")
-                          .select("key", "id", "n", F.coalesce("component", "id").alias("component")), "placed")
-    apart = scratch.save(placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                         .where("x != y").select("key"), "apart")
-    rest = scratch.save(placed.join(apart, "key", "left_semi"), "rest")
-    other = rest.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    second = (rest.join(other, "key").where((F.col("component") < F.col("other")) & near_size)
-              .select(*ordered).distinct())
+    second = _still_apart(postings, grouped, rare, percent, scratch)
     more = _confirmed(second, distinct, source, shingle_words, percent, scratch, "rest")
 
     groups = scratch.save(connected_components(links.unionByName(more)), "groups")
