@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import find_items
 from marquee.llm.language_id import predict_documents
+from marquee.llm.line_dedup import deduplicate_lines
 from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.packing import pack_documents
 from marquee.llm.top_k import top_k
@@ -52,3 +53,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-identical documents that each document belongs to, by pairs of words."""
     return near_duplicates(Tables(spark, folder).documents, shingle_words=2)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the runs of lines that an earlier document already has."""
+    return deduplicate_lines(Tables(spark, folder).documents)
