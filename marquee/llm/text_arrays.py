@@ -90,7 +90,15 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.text_starts)
 
     def hashes(self) -> np.ndarray:
-        return segment_hashes(BYTE_VALUES[self.data], self.starts, self.ends)
+        """Hash of each word, computed over about a megabyte of text at a time."""
+        out, at = np.empty(len(self.starts), np.uint64), 0
+        while at < len(out):
+            first = self.starts[at]
+            end = max(at + 1, np.searchsorted(self.ends, first + (1 << 20), "right"))
+            values = BYTE_VALUES[self.data[first:self.ends[end - 1]]]
+            out[at:end] = segment_hashes(values, self.starts[at:end] - first, self.ends[at:end] - first)
+            at = end
+        return out
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
