@@ -12,6 +12,7 @@ from marquee.llm.language_id import predict_documents
 from marquee.llm.line_dedup import deduplicate_lines
 from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.packing import pack_documents
+from marquee.llm.passage_dedup import remove_repeated_passages
 from marquee.llm.substring_dedup import remove_repeated_bytes
 from marquee.llm.top_k import top_k
 from marquee.llm.warc import archive_and_read
@@ -64,3 +65,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
     return remove_repeated_bytes(Tables(spark, folder).documents, with_kept=False)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-word passages of earlier ones."""
+    return remove_repeated_passages(Tables(spark, folder).documents, with_kept=False)
