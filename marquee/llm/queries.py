@@ -11,6 +11,7 @@ from marquee.llm.decontamination import find_items
 from marquee.llm.language_id import predict_documents
 from marquee.llm.line_dedup import deduplicate_lines
 from marquee.llm.near_dedup import near_duplicates
+from marquee.llm.ngram_model import score_documents
 from marquee.llm.packing import pack_documents
 from marquee.llm.passage_dedup import remove_repeated_passages
 from marquee.llm.substring_dedup import remove_repeated_bytes
@@ -70,3 +71,8 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier ones."""
     return remove_repeated_passages(Tables(spark, folder).documents, with_kept=False)
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of four fifths of them."""
+    return score_documents(Tables(spark, folder).documents)
