@@ -37,7 +37,7 @@ _BUCKETS = 1 << 17
 #: Lists with more documents are worth a closer look at their shingles.
 _CROWDED = 100
 #: Shingles of crowded documents count as rare up to this number of documents.
-_RARE = 16
+_RARE = 48
 _seeds = np.random.default_rng(7).integers(0, 2**63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
 
 
@@ -166,9 +166,9 @@ def _rare_shingles(postings: DataFrame, source: DataFrame, size: int, scratch: S
 def _still_apart(postings: DataFrame, grouped: DataFrame, rare: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Pairs in different components that may still be similar enough.
 
-    Two documents share a rare shingle, which pairs them directly, or at most
-    the shingles that are not rare, which rules out most pairs of copies that
-    were each edited in their own way. Under each key, members outside its
+    Two documents share no more than the shingles that are not rare and the
+    rare ones they are seen to share, which rules out most pairs of copies
+    that were each edited in their own way. Under each key, members outside its
     largest component are paired with the others.
     """
     placed = scratch.save(postings.join(grouped, postings["id"] == grouped["node"], "left")
@@ -193,12 +193,17 @@ def _still_apart(postings: DataFrame, grouped: DataFrame, rare: DataFrame, perce
     by_key = (outside.join(other, "key").where((F.col("component") != F.col("other")) & once & fits)
               .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")))
 
-    members = placed.select("id", "n", "component").distinct()
+    members = placed.select("id", "n", "common", "component").distinct()
     few = scratch.save(rare.join(members, "id"), "rare-members")
-    partner = few.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+    partner = few.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
+                         F.col("common").alias("other_common"))
     by_shingle = (few.join(partner, "shingle")
                   .where((F.col("id") < F.col("b")) & (F.col("component") != F.col("other"))
-                         & possible(F.least("n", "m"), F.col("n") + F.col("m"))).select(F.col("id").alias("a"), "b"))
+                         & possible(F.least("n", "m"), F.col("n") + F.col("m")))
+                  .groupBy(F.col("id").alias("a"), "b").agg(
+                      F.first(F.least("common", "other_common")).alias("most"), F.first(F.col("n") + F.col("m")).alias("total"),
+                      F.count("*").alias("shared"))
+                  .where(possible(F.col("most") + F.col("shared"), F.col("total"))).select("a", "b"))
     return by_key.unionByName(by_shingle).distinct()
 
 
