@@ -65,7 +65,7 @@ def gestalt_ratio(a, b) -> float:
     """2M/T with M from longest-block-first matching of ``a`` against ``b``."""
     if a is None or b is None:
         return 0.0
-    return difflib.SequenceMatcher(None, a, b).ratio()
+    return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
 @pandas_udf(DoubleType())

@@ -137,13 +137,12 @@ def chart_with_metadata(cast: DataFrame, metadata: DataFrame) -> DataFrame:
 def film_genre_bridge(dim_film: DataFrame, catalog_details: DataFrame, dim_genre: DataFrame) -> DataFrame:
     """Film-genre pairs of catalogued current films; primary is position 0 before unknown ids drop.
 
-    ``dim_genre`` is a fixed lookup list, so it is broadcast.
     """
     films = dim_film.where(F.col("is_current") & F.col("tmdb_id").isNotNull()).select("film_key", "tmdb_id")
     details = latest_details(catalog_details)
     ids = (films.join(details, "tmdb_id")
            .select("film_key", F.posexplode(F.transform(F.col("d.genres"), lambda g: g["id"])).alias("pos", "gid")))
-    genres = F.broadcast(dim_genre.select("genre_key", F.col("tmdb_genre_id").alias("gid")))
+    genres = dim_genre.select("genre_key", F.col("tmdb_genre_id").alias("gid"))
     return (ids.join(genres, "gid")
             .groupBy("film_key", "genre_key")
             .agg(F.bool_or(F.col("pos") == 0).alias("is_primary")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import ensure_checkpoint_dir
+
 
 def first_by(df: DataFrame, keys, order_cols, descending: bool = False) -> DataFrame:
     """One whole row per key: the row that sorts first (or last) by ``order_cols``.
@@ -46,17 +48,19 @@ def smallest_k(df: DataFrame, keys, value: str, k: int, salt_buckets: int = 16,
     return merged.select(*keys, F.slice(expanded, 1, k).alias(out))
 
 
-def dense_rank_total(df: DataFrame, order_cols, out: str = "rank", partitions: int = 8) -> DataFrame:
+def dense_rank_total(df: DataFrame, order_cols, out: str = "rank") -> DataFrame:
     """Number rows 1, 2, ... in a total order without a single-task window.
 
     Range partitioning sorts the rows across tasks; each task numbers its own
     rows and adds the row count of all earlier partitions (one small row per
-    partition). When ``order_cols`` is a total order the numbers do not depend
+    partition). The partitioned rows are checkpointed first: partition borders
+    come from a sample, so counts and numbers must read the same copy. When ``order_cols`` is a total order the numbers do not depend
     on where the partition boundaries fall, so keys built from them are
     deterministic.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_pid").orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(w))
     counts = local.groupBy("_pid").agg(F.count("*").alias("_cnt"))

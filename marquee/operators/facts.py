@@ -16,18 +16,13 @@ ARTICLE_SOURCE = 1
 GRID_SOURCE = 2
 
 
-def stored_facts(fact: DataFrame) -> DataFrame:
-    """Facts with one row per key: rows sharing a key are copies of one fact."""
-    return fact.dropDuplicates(list(FACT_KEY))
-
-
 def with_date(fact: DataFrame) -> DataFrame:
     return fact.withColumn("date", D.date_from_key("date_key"))
 
 
 def per_cinema_average(fact: DataFrame) -> DataFrame:
     """Gross per cinema recomputed for every fact; ``differs`` flags the stored value."""
-    facts = stored_facts(fact)
+    facts = fact
     avg = T.floor_ratio("gross_eur", "cinemas")
     return facts.select(*FACT_KEY, avg.alias("avg_per_cinema_eur"),
                         (~F.col("avg_per_cinema_eur").eqNullSafe(avg)).alias("differs"))
@@ -35,7 +30,7 @@ def per_cinema_average(fact: DataFrame) -> DataFrame:
 
 def kpi_ratios(fact: DataFrame) -> DataFrame:
     """Per stored day, all sources: totals and the two cent-rounded ratios."""
-    totals = (stored_facts(fact).groupBy("date_key")
+    totals = (fact.groupBy("date_key")
               .agg(F.coalesce(F.sum("gross_eur"), F.lit(0)).cast("long").alias("gross_total_eur"),
                    F.coalesce(F.sum("admissions"), F.lit(0)).cast("long").alias("admissions_total"),
                    F.coalesce(F.sum("cinemas"), F.lit(0)).cast("long").alias("cinemas_total")))
@@ -52,7 +47,7 @@ def peak_rank(fact: DataFrame, start: dt.date | None = None, end: dt.date | None
         fact = fact.where(F.col("date_key") >= int(start.strftime("%Y%m%d")))
     if end is not None:
         fact = fact.where(F.col("date_key") <= int(end.strftime("%Y%m%d")))
-    facts = with_date(stored_facts(fact))
+    facts = with_date(fact)
     best = F.min(F.struct("rank", "date"))
     return (facts.where(F.col("rank").isNotNull())
             .groupBy("film_key")
@@ -76,7 +71,7 @@ def cumulative_gross_drops(fact: DataFrame) -> DataFrame:
     The window partitions by (film, source); a partition holds at most one row
     per calendar day of the span, so no partition outgrows the calendar.
     """
-    facts = stored_facts(fact).where(F.col("total_gross_eur").isNotNull())
+    facts = fact.where(F.col("total_gross_eur").isNotNull())
     w = Window.partitionBy("film_key", "source_key").orderBy("date_key")
     prev = facts.select("film_key", "source_key", "date_key", "total_gross_eur",
                         F.lag("date_key").over(w).alias("prev_date_key"),
@@ -87,7 +82,7 @@ def cumulative_gross_drops(fact: DataFrame) -> DataFrame:
 
 def daily_coverage_stats(fact: DataFrame, dim_film: DataFrame, samples: int = 3) -> DataFrame:
     """Per stored day: rows, gross, rows with a cinema count and the first titles by code point."""
-    facts = stored_facts(fact)
+    facts = fact
     stats = facts.groupBy("date_key").agg(
         F.count("*").alias("rows"),
         F.sum("gross_eur").cast("long").alias("gross_total"),
@@ -106,7 +101,7 @@ def preferred_source_rows(fact: DataFrame, dim_film: DataFrame) -> DataFrame:
     before the shuffle. All fact columns are kept, plus ``film_id``.
     """
     films = dim_film.select("film_key", "film_id", F.lower("title_cineguru").alias("title_lower"))
-    joined = stored_facts(fact).join(films, "film_key")
+    joined = fact.join(films, "film_key")
     priority = (F.when(F.col("source_key") == GRID_SOURCE, 0)
                 .when(F.col("source_key") == ARTICLE_SOURCE, 1).otherwise(2))
     ranked = joined.withColumn("_priority", priority)
@@ -166,7 +161,7 @@ def facts_with_distributor(preferred: DataFrame, dim_film: DataFrame, dim_distri
                .agg(F.first(facts.film_id).alias("film_id"), F.first("date").alias("date"),
                     F.first("gross_eur").alias("gross_eur"),
                     F.max_by("distributor_key", "valid_from").alias("distributor_key")))
-    return (matched.join(F.broadcast(dim_distributor.select("distributor_key", "name")), "distributor_key", "left")
+    return (matched.join(dim_distributor.select("distributor_key", "name"), "distributor_key", "left")
             .withColumn("distributor", F.coalesce("name", F.lit("unknown")))
             .withColumn("week_start", D.week_start_thursday("date")))
 
@@ -193,7 +188,7 @@ def distributor_film_count(preferred: DataFrame, dim_film: DataFrame, dim_distri
 
 def source_disagreement(fact: DataFrame) -> DataFrame:
     """Same day and film in both sources, where gross or rank differ."""
-    facts = stored_facts(fact)
+    facts = fact
     art = facts.where(F.col("source_key") == ARTICLE_SOURCE).select(
         "date_key", "film_key", F.col("rank").alias("rank_article"), F.col("gross_eur").alias("gross_article"))
     grid = facts.where(F.col("source_key") == GRID_SOURCE).select(
@@ -209,7 +204,7 @@ def source_disagreement(fact: DataFrame) -> DataFrame:
 
 def star_weekday_rows(fact: DataFrame, dim_film: DataFrame) -> DataFrame:
     """Thursday, Friday and Saturday facts with the Sunday that closes their weekend."""
-    facts = with_date(stored_facts(fact)).where(D.iso_weekday("date").isin(4, 5, 6))
+    facts = with_date(fact).where(D.iso_weekday("date").isin(4, 5, 6))
     films = dim_film.select("film_key", F.col("title_cineguru").alias("title"))
     return facts.join(films, "film_key").select(
         D.next_sunday("date").alias("sunday"), F.col("date").alias("row_date"), "film_key", "source_key",

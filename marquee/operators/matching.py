@@ -4,7 +4,7 @@ The token-set score (see ``marquee.functions.similarity``) is expensive and
 has no natural join key, so candidate pairs come from an exact prefix-filter
 blocking, then only those pairs are scored.
 
-Why the blocking loses no pair scoring 85 or more. Write a title as its set of
+Why the blocking loses no pair that reaches the least score, here 85. Write a title as its set of
 lower-cased tokens, with weight ``len(token) + 1`` per token, and as the text
 of its sorted tokens joined by spaces (length ``n``). For two titles x and y
 with shared tokens I the score is the best of three ratios:
@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from marquee.functions.similarity import token_set_score_udf
 
 MIN_SCORE = 85.0
-_NUM, _DEN = 85, 115
 
 
 def _tokens(df: DataFrame, key: str) -> DataFrame:
@@ -40,8 +39,9 @@ def _tokens(df: DataFrame, key: str) -> DataFrame:
     return df.select(key, toks.alias("_toks"))
 
 
-def _signatures(titles: DataFrame, key: str):
-    """Token rows, token-prefix rows and character-prefix rows of distinct titles."""
+def _signatures(titles: DataFrame, key: str, min_score: float):
+    """Token rows, token prefixes, character prefixes and character sets of distinct titles."""
+    num, den = min_score, 200 - min_score
     toks = _tokens(titles, key).where(F.size("_toks") > 0)
     tok_rows = toks.select(key, F.explode("_toks").alias("tok"))
     tok_df = tok_rows.groupBy("tok").agg(F.count("*").alias("df"))
@@ -51,7 +51,7 @@ def _signatures(titles: DataFrame, key: str):
     order = Window.partitionBy(key).orderBy("df", "tok")
     before = F.coalesce(F.sum("w").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     tok_prefix = (ranked.withColumn("_total", total).withColumn("_before", before)
-                  .where(F.col("_before") * _DEN <= (_DEN - _NUM) * (F.col("_total") - 1))
+                  .where(F.col("_before") * den <= (den - num) * (F.col("_total") - 1))
                   .select(key, "tok"))
 
     text = F.array_join(F.array_sort("_toks"), " ")
@@ -61,12 +61,13 @@ def _signatures(titles: DataFrame, key: str):
     n = F.count("*").over(Window.partitionBy(key))
     char_df = char_rows.groupBy("ch", "occ").agg(F.count("*").alias("df"))
     c_order = Window.partitionBy(key).orderBy("df", "ch", "occ")
-    need = F.floor((F.col("_n") * _NUM + (_DEN - 1)) / _DEN)
+    need = F.ceil(F.col("_n") * num / den - 1e-9)
     char_prefix = (char_rows.join(char_df, ["ch", "occ"]).withColumn("_n", n)
                    .withColumn("_r", F.row_number().over(c_order))
                    .where(F.col("_r") <= F.col("_n") - need + 1)
-                   .select(key, "ch", "occ"))
-    return tok_rows, tok_prefix, char_prefix
+                   .select(key, "ch", "occ", "_n"))
+    char_sets = char_rows.groupBy(key).agg(F.collect_list(F.concat("ch", "occ")).alias("chars"))
+    return tok_rows, tok_prefix, char_prefix, char_sets
 
 
 def similar_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
@@ -74,32 +75,37 @@ def similar_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: s
     """Pairs of titles scoring at least ``min_score``, with the score.
 
     ``left`` and ``right`` hold one title per row (plus optional ``block_keys``
-    that pairs must share, such as a date). Both sides may be the same table.
+    that pairs must share, such as a date, and that hold few titles each).
+    Both sides may be the same table.
     """
     block_keys = list(block_keys)
     lt = left.select(*block_keys, F.col(left_key).alias("_l")).where(F.col("_l").isNotNull()).distinct()
     rt = right.select(*block_keys, F.col(right_key).alias("_r")).where(F.col("_r").isNotNull()).distinct()
-    # Signatures are computed on distinct title texts, independent of block keys.
+    if block_keys:
+        cands = lt.join(rt, block_keys)
+        scored = (cands.select("_l", "_r").distinct()
+                  .withColumn("score", token_set_score_udf(F.col("_l"), F.col("_r"))).where(F.col("score") >= min_score))
+        return (cands.join(scored, ["_l", "_r"])
+                .select(*block_keys, F.col("_l").alias(left_key), F.col("_r").alias(right_key), "score"))
     both = lt.select(F.col("_l").alias("_t")).unionByName(rt.select(F.col("_r").alias("_t"))).distinct()
-    tok_rows, tok_prefix, char_prefix = _signatures(both, "_t")
+    tok_rows, tok_prefix, char_prefix, char_sets = _signatures(both, "_t", min_score)
 
     def side(sig, name):
         return sig.withColumnRenamed("_t", name)
 
     c1 = side(tok_prefix, "_l").join(side(tok_rows, "_r"), "tok").select("_l", "_r")
     c2 = side(tok_rows, "_l").join(side(tok_prefix, "_r"), "tok").select("_l", "_r")
-    c3 = side(char_prefix, "_l").join(side(char_prefix, "_r"), ["ch", "occ"]).select("_l", "_r")
-    cands = c1.unionByName(c2).unionByName(c3).distinct()
-    if block_keys:
-        cands = (cands.join(lt, "_l").join(rt, block_keys + ["_r"])
-                 .select(*block_keys, "_l", "_r").distinct())
-    else:
-        cands = cands.join(lt.select("_l").distinct(), "_l").join(rt.select("_r").distinct(), "_r")
-    text_pairs = cands.select("_l", "_r").distinct()
-    scored = text_pairs.withColumn("score", token_set_score_udf(F.col("_l"), F.col("_r"))) \
-        .where(F.col("score") >= min_score)
-    out = cands.join(scored, ["_l", "_r"]) if block_keys else scored
-    return out.select(*block_keys, F.col("_l").alias(left_key), F.col("_r").alias(right_key), "score")
+    # Texts too different in length, or with too few characters in common, cannot reach the score.
+    ahead = side(char_prefix, "_r").withColumnRenamed("_n", "_m")
+    near = F.least("_n", "_m") * (200 - min_score) >= F.greatest("_n", "_m") * min_score - 1e-6
+    close = side(char_prefix, "_l").join(ahead, ["ch", "occ"]).where(near).select("_l", "_r").distinct()
+    shared = F.size(F.array_intersect("chars", "_others"))
+    c3 = (close.join(side(char_sets, "_l"), "_l").join(side(char_sets, "_r").withColumnRenamed("chars", "_others"), "_r")
+          .where(shared * 200 >= (F.size("chars") + F.size("_others")) * min_score - 1e-6).select("_l", "_r"))
+    cands = (c1.unionByName(c2).unionByName(c3).distinct()
+             .join(lt.select("_l").distinct(), "_l").join(rt.select("_r").distinct(), "_r"))
+    return (cands.withColumn("score", token_set_score_udf(F.col("_l"), F.col("_r"))).where(F.col("score") >= min_score)
+            .select(F.col("_l").alias(left_key), F.col("_r").alias(right_key), "score"))
 
 
 def resolve_films_exact(titles: DataFrame, dim_film: DataFrame) -> DataFrame:

@@ -247,7 +247,7 @@ FORMAT_B_LOOSE = (rf"\s*(\d{{1,2}})\.\s+(.+?)\s*{_D}\s*€\s*({_N})(?:.*?({_N})\
 
 
 def _anchored(p: str) -> str:
-    return "(?iU)^(?:" + p + ")"
+    return "(?isU)^(?:" + p + ")"  # s: a line may hold other line terminators than the line feed
 
 
 def _number(text: Column) -> Column:

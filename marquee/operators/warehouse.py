@@ -174,8 +174,7 @@ def unmatched_titles(cast: DataFrame, dim_film: DataFrame, resolved: DataFrame |
     return resolved.where(F.col("film_key").isNull()).select("title", "written_at", "file_name", "line_no", "date")
 
 
-def _lexicographic_first_mis(spark, nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
-                             checkpoint_every: int = 8) -> DataFrame:
+def _lexicographic_first_mis(spark, nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     """Greedy independent set in ``ord`` order, computed in rounds.
 
     A node joins when none of its earlier neighbours is in; it drops out when
@@ -191,8 +190,9 @@ def _lexicographic_first_mis(spark, nodes: DataFrame, edges: DataFrame, max_roun
     isolated = nodes.select("ord").join(linked, "ord", "left_anti").select("ord", F.lit(True).alias("inset"))
     status = linked.select("ord", F.lit(None).cast("boolean").alias("inset")).checkpoint()
     earlier = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
-    previous = None
-    for rnd in range(1, max_rounds + 1):
+    previous, rnd, open_nodes = None, 0, 1
+    while open_nodes:
+        rnd += 1
         info = (earlier.join(status.select(F.col("ord").alias("u"), F.col("inset").alias("u_in")), "u")
                 .groupBy("v").agg(F.max(F.col("u_in").cast("int")).alias("any_in"),
                                   F.count_if(F.col("u_in").isNull()).alias("open")))
@@ -206,8 +206,6 @@ def _lexicographic_first_mis(spark, nodes: DataFrame, edges: DataFrame, max_roun
         if previous is not None:
             previous.unpersist()
         previous = status
-        if open_nodes == 0:
-            break
     return status.unionByName(isolated)
 
 

@@ -119,8 +119,7 @@ def contract_value_checks(spark, folder):
 
 def contract_violation_report(spark, folder, mode: str = "warn"):
     report = C.violation_report(_t(spark, folder).chart_csv, C.RAW_CHART)
-    if mode == "fail":
-        C.enforce(report, "fail")
+    C.enforce(report, mode)
     return report
 
 

@@ -23,11 +23,12 @@ CHART_TEXT_COLUMNS = ("date", "rank", "title", "gross_eur", "admissions", "cinem
 def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
     """Chart CSV files as text columns plus file name and write time.
 
-    The header is read by name, so files without a ``source`` column give
-    nulls there; a missing path raises, as a missing chart must.
+    The columns come in the order of ``CHART_TEXT_COLUMNS``. Files that end
+    before ``source`` give nulls there, also next to files that have it; a
+    missing path raises, as a missing chart must.
     """
     schema = StructType([StructField(c, StringType()) for c in CHART_TEXT_COLUMNS])
-    raw = (spark.read.option("header", True).option("escape", '"').option("enforceSchema", False)
+    raw = (spark.read.option("header", True).option("escape", '"')
            .schema(schema).csv(path))
     return raw.select(
         F.col("_metadata.file_path").alias("file_name"),
