@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from string import ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -25,32 +27,45 @@ from marquee.llm.storage import Scratch
 from marquee.llm.text_arrays import in_chunks, text_bytes
 
 END_OF_DOCUMENT = 1
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 1_200_000
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that never joins words across white space.
+    """Token ids of texts, word by word.
 
-    Each distinct word is encoded once and then looked up, which is several
-    times faster than encoding running text.
+    For tokenizers that split text at white space and between letters and
+    punctuation. Each distinct word is encoded once and then looked up, which
+    is several times faster than encoding running text.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        encode = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
+        self.ignores_case = all(encode(x) == encode(x.lower()) for x in ascii_uppercase)
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words; a mark at the end of a word has tokens of its own."""
+        marked = [w for w in words if w[-1] in b".,;:!?" and w[:-1].decode().isalpha()]
+        plain = words.difference(marked).union(w[:-1] for w in marked).union(w[-1:] for w in marked)
+        new = list(plain.difference(self.known))
+        for at in range(0, len(new), 10_000):
+            part = new[at:at + 10_000]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(part, found))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, without special tokens."""
+        if self.ignores_case:
+            lowered = [x.lower() for x in texts]
+            texts = [x if any(s in low for s in self.special) else low for x, low in zip(texts, lowered)]
         split = [x.split() for x in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words}.difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(
-                    [w.decode() for w in part], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
