@@ -27,7 +27,8 @@ from marquee.llm.storage import Scratch
 from marquee.llm.text_arrays import in_chunks, text_bytes
 
 END_OF_DOCUMENT = 1
-_CACHED_WORDS = 1_200_000
+_MARKS = frozenset(b".,;:!?")
+_CACHED_WORDS = 2_500_000  # about 400 MB in each worker
 
 
 class WordTokenizer:
@@ -48,7 +49,7 @@ class WordTokenizer:
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words; a mark at the end of a word has tokens of its own."""
-        marked = [w for w in words if w[-1] in b".,;:!?" and w[:-1].decode().isalpha()]
+        marked = [w for w in words if w[-1] in _MARKS and (w[:-1].isalpha() or w[:-1].decode().isalpha())]
         plain = words.difference(marked).union(w[:-1] for w in marked).union(w[-1:] for w in marked)
         new = list(plain.difference(self.known))
         for at in range(0, len(new), 10_000):
