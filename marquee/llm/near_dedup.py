@@ -180,6 +180,7 @@ def _still_apart(postings: DataFrame, grouped: DataFrame, rare: DataFrame, perce
                             F.count("*").alias("parts"), F.min("least_n").alias("least_n"))
         .where("parts > 1").drop("parts"), "apart")
     rest = scratch.save(placed.join(apart, "key"), "rest")
+    rest = rest.join(scratch.save(rest.groupBy("id").agg(F.collect_list("key").alias("keys")), "rest-keys"), "id")
 
     def possible(shared, total):
         return 100 * shared >= percent * (total - shared)
@@ -187,10 +188,11 @@ def _still_apart(postings: DataFrame, grouped: DataFrame, rare: DataFrame, perce
     outside = rest.where((F.col("component") != F.col("main"))
                          & possible(F.col("common"), F.col("n") + F.greatest("least_n", "common")))
     other = rest.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
-                        F.col("common").alias("other_common"))
+                        F.col("common").alias("other_common"), F.col("keys").alias("other_keys"))
+    first_shared = F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key")  # a pair may share many
     once = (F.col("other") == F.col("main")) | (F.col("id") < F.col("b"))
     fits = possible(F.least("common", "other_common"), F.col("n") + F.col("m"))
-    by_key = (outside.join(other, "key").where((F.col("component") != F.col("other")) & once & fits)
+    by_key = (outside.join(other, "key").where((F.col("component") != F.col("other")) & once & fits & first_shared)
               .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")))
 
     members = placed.select("id", "n", "common", "component").distinct()
