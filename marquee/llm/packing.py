@@ -43,7 +43,9 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-        self.special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        # First bytes of combining marks: some merge with a small letter only, so case matters before one.
+        self.needs_case = [*special, b"\xcc", b"\xcd"]
         encode = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
         self.ignores_case = all(encode(x) == encode(x.lower()) for x in ascii_uppercase)
 
@@ -62,7 +64,7 @@ class WordTokenizer:
         """Little-endian 32-bit ids of each text, without special tokens."""
         if self.ignores_case:
             lowered = [x.lower() for x in texts]
-            texts = [x if any(s in low for s in self.special) else low for x, low in zip(texts, lowered)]
+            texts = [x if any(s in low for s in self.needs_case) else low for x, low in zip(texts, lowered)]
         split = [x.split() for x in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
