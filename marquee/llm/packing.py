@@ -49,15 +49,23 @@ class WordTokenizer:
         encode = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
         self.ignores_case = all(encode(x) == encode(x.lower()) for x in ascii_uppercase)
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one pass over all of them: a pass for each takes half as long again."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        first_characters = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.offsets))
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        ends = (4 * np.searchsorted(first_characters, np.cumsum(sizes))).tolist()
+        ids = array("I", found.ids).tobytes()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words; a mark at the end of a word has tokens of its own."""
         marked = [w for w in words if w[-1] in _MARKS and (w[:-1].isalpha() or w[:-1].decode().isalpha())]
         plain = words.difference(marked).union(w[:-1] for w in marked).union(w[-1:] for w in marked)
         new = list(plain.difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(part, found))
+        for at in range(0, len(new), 1000):
+            part = new[at:at + 1000]
+            self.known.update(zip(part, self._encode_words([w.decode() for w in part])))
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
