@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from string import ascii_uppercase
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -59,8 +60,12 @@ class WordTokenizer:
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; a mark at the end of a word has tokens of its own."""
-        marked = [w for w in words if w[-1] in _MARKS and (w[:-1].isalpha() or w[:-1].decode().isalpha())]
+        """Encode new words; a mark at the end of a word has tokens of its own, if it follows a letter.
+
+        Some letters end in a combining mark once they are normalised.
+        """
+        marked = [w for w in words if w[-1] in _MARKS
+                  and (w[:-1].isalpha() or normalize("NFC", w[:-1].decode().lower()).isalpha())]
         plain = words.difference(marked).union(w[:-1] for w in marked).union(w[-1:] for w in marked)
         new = list(plain.difference(self.known))
         for at in range(0, len(new), 1000):

@@ -35,7 +35,7 @@ def tokenizer_file():
 
 def test_round_trip(spark, tokenizer_file):
     dice = random.Random(2)
-    words = ["The", "the", "naïve", "end.", "wait...", "it's", "IT'S", "12,5", "ÉTÉ!", "á", "<|endoftext|>", "<|ENDOFTEXT|>", "　x", "?!", "T\u0308A", "H\u0331", "e\u0301."]
+    words = ["The", "the", "naïve", "end.", "wait...", "it's", "IT'S", "12,5", "ÉTÉ!", "á", "<|endoftext|>", "<|ENDOFTEXT|>", "　x", "?!", "T\u0308A", "H\u0331", "e\u0301.", "\u0130!", "\u0958."]
     docs = [(i, dice.choice([" ", "\n", "\t "]).join(dice.choices(words, k=dice.randint(0, 90)))) for i in range(80)]
     docs += [(100, None), (101, ""), (102, "word " * 700)]
     frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 AS id", "2 AS length")
