@@ -125,7 +125,7 @@ def seed_lookup_dimensions(spark, dim_source: DataFrame | None, dim_genre: DataF
 
     def next_keys(existing, new, key_col, order_col):
         start = max_value(existing, key_col)
-        ranked = dense_rank_total(new, [order_col], out="_rank", partitions=1)
+        ranked = dense_rank_total(new, [order_col], out="_rank")
         return ranked.withColumn(key_col, F.lit(start) + F.col("_rank")).drop("_rank")
 
     next_source = dim_source.unionByName(new_src.withColumn("url", F.lit(None).cast("string")),

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from marquee.functions import dates as D
 from marquee.functions import text as T
+from marquee.operators import calendar as CA
 from marquee.operators import catalog as CT
 from marquee.operators import chart as CH
 from marquee.operators import contracts as C
 from marquee.operators import pages as P
+from marquee.operators import sunday as SU
 from marquee.operators import warehouse as W
 from marquee.session import ensure_checkpoint_dir
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, table_path
 from marquee.streaming import kpis as SK
 from marquee.streaming import links as SL
 
@@ -117,6 +119,27 @@ def record_fallback_dates(spark: SparkSession, web_pages: DataFrame, grid_pages:
     return failover, ledger
 
 
+def record_grid_routes(web_pages: DataFrame, grid_pages: DataFrame, fallback_log: DataFrame, out_path: str,
+                       start: dt.date, end: dt.date, note: str | None = None) -> DataFrame:
+    """Route every date of a range and write the next ledger, with each date that only a grid page serves."""
+    routes = P.ingest_routes(web_pages, grid_pages, start, end)
+    ledger = W.fallback_ledger(fallback_log, routes.where("route = 'grid'").select("date"), note)
+    ledger.write.mode("overwrite").parquet(out_path)
+    return routes
+
+
+def rebuild_sundays(web_pages: DataFrame, fact: DataFrame, dim_film: DataFrame, out_path: str) -> DataFrame:
+    """Missing Sundays from weekend totals, checked against the chart contract and written as CSV.
+
+    A violation stops the job before it writes, so earlier output stays.
+    """
+    rows = CH.ordered_chart(SU.sunday_residual(web_pages, fact, dim_film).select(*P.RAW_CHART_COLUMNS))
+    C.enforce(C.violation_report(rows.withColumn("file_name", F.lit(None).cast("string"))
+                                 .withColumn("line_no", F.lit(None).cast("long")), C.RAW_CHART), "fail")
+    rows.write.mode("overwrite").option("header", True).option("escape", '"').csv(out_path)
+    return rows
+
+
 # --- warehouse ------------------------------------------------------------------------
 
 def load_chart(spark: SparkSession, chart_csv: DataFrame, dim_film: DataFrame, fact: DataFrame,
@@ -133,6 +156,36 @@ def load_chart(spark: SparkSession, chart_csv: DataFrame, dim_film: DataFrame, f
     return W.load_audit_counts(cast, new_facts, rejected, "load")
 
 
+def seed_dimensions(spark: SparkSession, fact: DataFrame, dim_source: DataFrame | None, dim_genre: DataFrame,
+                    dim_distributor: DataFrame, calendar: DataFrame | None, out_folder: str) -> DataFrame:
+    """Write the lookup dimensions with their seed rows and the calendar of all days with facts.
+
+    Rows that are present stay as they are, so a second run inserts nothing.
+    Returns the number of rows inserted into each dimension.
+    """
+    report, *lookups = W.seed_lookup_dimensions(spark, dim_source, dim_genre, dim_distributor)
+    days, new_days = CA.extend_calendar(calendar, CA.calendar_dimension(fact))
+    for name, table in zip(("dim_source", "dim_genre", "dim_distributor", "dim_date"), [*lookups, days]):
+        table.write.mode("overwrite").parquet(table_path(out_folder, name))
+    return (report.groupBy("dimension").agg(F.count_if("inserted").alias("inserted"))
+            .unionByName(new_days.agg(F.lit("dim_date").alias("dimension"), F.count("*").alias("inserted"))))
+
+
+def enrich_films(dim_film: DataFrame, catalog_search: DataFrame, catalog_details: DataFrame, dim_genre: DataFrame,
+                 bridge: DataFrame | None, film_out: str, bridge_out: str) -> DataFrame:
+    """Write catalog values onto films that lack them, and the genre pairs of all catalogued films.
+
+    Returns one row with the number of films enriched and of pairs inserted.
+    """
+    films, enriched = CT.enrich_film_dimension(dim_film, catalog_search, catalog_details)
+    films.write.mode("overwrite").parquet(film_out)
+    written = dim_film.sparkSession.read.parquet(film_out)
+    pairs, new_pairs = CT.insert_new_pairs(bridge, CT.film_genre_bridge(written, catalog_details, dim_genre))
+    pairs.write.mode("overwrite").parquet(bridge_out)
+    return (enriched.agg(F.count("*").alias("films_enriched"))
+            .join(new_pairs.agg(F.count("*").alias("pairs_inserted"))))
+
+
 def repair_pending_days(fallback_log: DataFrame, cast: DataFrame, dim_film: DataFrame, fact: DataFrame,
                         resolved_at: dt.datetime) -> dict:
     """Pending fallback dates that now have article rows: load, fill cinemas, resolve.
