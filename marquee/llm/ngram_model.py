@@ -6,29 +6,32 @@ the model, and otherwise the word's own probability times the backoff weight
 of the word before it. The weights are normalised exactly: after every word,
 the probabilities of all known words and of one unknown word add up to 1.
 
-The counts of all words stay in a distributed table. Words and pairs above a
-fixed share of all tokens are also sent to every task; the share bounds how
-many there can be, whatever the size of the corpus. Only the tokens of rarer
-words are joined with the table.
+Every word and every pair of the training text is in the model. Their values
+stay in distributed tables and are joined with the words and pairs of the
+documents. What makes up a fixed share of all tokens is also sent to every task
+and looked up there, which gives the same result without the join; the share
+bounds how much that can be, whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.language_id import held_out_fold
 from marquee.llm.storage import Scratch
-from marquee.llm.text_arrays import Words, in_chunks, text_bytes
+from marquee.llm.text_arrays import Words, in_chunks, mix, text_bytes
 
 _END = np.uint64(0x5DEECE66D)  # the end of a document, also the word before its first
 _DISCOUNTED = 5  # Good-Turing applies to counts up to here
 _CHUNK = 1 << 24
+# Instead of the second word of a pair: the row is about the first word alone, or about a whole document.
+_ALONE, _DOCUMENT = 1 << 62, (1 << 62) + 1
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,29 +61,23 @@ def discounts(count_of_counts: dict[int, int]) -> list[float]:
 
 @dataclass
 class BackoffModel:
-    """``counts`` holds every training word (hash, n); the arrays hold the frequent words and pairs.
+    """What each known word and pair adds to the score of a text of unknown words.
 
-    A pair is ``first * len(words) + second``, by place in ``words``.
+    ``rare`` holds (key, n, gain) of the rarer words and pairs, with ``n`` 0 for
+    pairs. The arrays hold the frequent ones: ``words`` and ``pairs`` are sorted,
+    and a pair is ``first * len(words) + second``, by place in ``words``. The
+    other arrays end with a 0 for whatever is not frequent.
     """
 
-    counts: DataFrame
+    rare: DataFrame
     tokens: int
     vocabulary: int
-    word_discounts: list[float]
     unknown: float
     words: np.ndarray
     word_counts: np.ndarray
+    word_gains: np.ndarray
     pairs: np.ndarray
-    pair_scores: np.ndarray
-    backoff: np.ndarray
-
-    def word_score(self, n: np.ndarray) -> np.ndarray:
-        """log10 probability of words seen ``n`` times, before any backoff weight."""
-        discount = np.array([*self.word_discounts, 1.0])[np.minimum(n, _DISCOUNTED + 1)]
-        return np.log10(np.where(n > 0, discount * n / (self.tokens + 0.5), self.unknown))
-
-    def base_score(self, n: np.ndarray) -> np.ndarray:
-        return np.log10((n + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
+    pair_gains: np.ndarray
 
 
 def _places(table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -91,17 +88,37 @@ def _places(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def _word_places(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def _word_ids(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Place of each token in ``words``, or a negative number made from its hash if it is not there."""
     distinct, back = np.unique(tokens, return_inverse=True)
-    return _places(words, distinct)[back]
+    place = _places(words, distinct)
+    return np.where(place >= 0, place, ~(distinct >> np.uint64(1)).view(np.int64))[back]
+
+
+def _key(first: str, second: str, frequent: int) -> Column:
+    """One number for a pair: small and exact for two frequent words, otherwise a negative hash."""
+    both = (F.col(first) >= 0) & F.col(second).between(0, frequent - 1)
+    return F.when(both, F.col(first) * frequent + F.col(second)).otherwise(
+        F.xxhash64(first, second).bitwiseOR(F.lit(-1 << 63)))
+
+
+def _with_word(pairs: DataFrame, side: str, frequent: DataFrame, rare: DataFrame) -> DataFrame:
+    """Pairs with the columns of their first or second word.
+
+    Most pairs have a frequent word. The table of these has a bounded size and
+    goes to every task, so that only pairs with a rare word are shuffled.
+    """
+    often = F.col(side) >= 0
+    return (pairs.where(often).join(F.broadcast(frequent.withColumnRenamed("word", side)), side)
+            .unionByName(pairs.where(~often).join(rare.withColumnRenamed("word", side), side)))
 
 
 def train(docs: DataFrame, scratch: Scratch, text: str = "text", min_share: float = 5e-7) -> BackoffModel:
     """Count the words and pairs of whole documents.
 
-    Pairs enter the model if they make up at least ``min_share`` of all
-    tokens; other pairs back off. At most 1 / ``min_share`` words and as many
-    pairs can reach that share.
+    Words and pairs that make up at least ``min_share`` of all tokens are sent
+    to every task, at most 1 / ``min_share`` of each. The share changes how
+    scores are computed, not what they are.
     """
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text", _CHUNK):
@@ -113,91 +130,108 @@ def train(docs: DataFrame, scratch: Scratch, text: str = "text", min_share: floa
                           "words")
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    def seen(table: DataFrame) -> dict[int, int]:
-        return {r[0]: r[1] for r in table.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").count().collect()}
+    def discounted(table: DataFrame) -> Column:
+        seen = {r[0]: r[1] for r in table.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").count().collect()}
+        few = F.element_at(F.array(*map(F.lit, discounts(seen)[1:])), F.col("n").cast("int"))
+        return F.when(F.col("n") <= _DISCOUNTED, few).otherwise(1.0) * F.col("n")
 
-    factors = discounts(seen(counts))
-    few = F.when(F.col("n") <= _DISCOUNTED, F.element_at(F.array(*map(F.lit, factors[1:])), F.col("n").cast("int")))
-    held = counts.agg(F.sum(F.coalesce(few, F.lit(1.0)) * F.col("n"))).first()[0] or 0.0
-    often = counts.where(F.col("n") >= min_share * total).toPandas()
-    words, word_counts = often["word"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64)
-    order = np.argsort(words)
-    words, word_counts = words[order], word_counts[order]
+    own = discounted(counts) / (total + 0.5)
+    unknown = 1 - (counts.agg(F.sum(own)).first()[0] or 0.0)
+    often = F.col("n") >= min_share * total
+    words = np.sort(counts.where(often).select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = _word_ids(shared.value, batch.column("word").to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column("n"), batch.column("own")], ["word", "n", "own"])
+
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text", _CHUNK):
-            second = _word_places(shared.value, _tokens(text_bytes(batch.column("text")))[0])
+            second = _word_ids(shared.value, _tokens(text_bytes(batch.column("text")))[0])
             first = np.roll(second, 1)
-            pair, n = np.unique((first * len(shared.value) + second)[(first >= 0) & (second >= 0)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
-
-    pairs = scratch.save(texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")),
-                         "pairs")
-    kept = pairs.where(F.col("n") >= min_share * total).toPandas().sort_values("pair")
-    pair, n = kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
-    first, second = np.divmod(pair, max(1, len(words)))
-    factor = np.array([*discounts(seen(pairs)), 1.0])[np.minimum(n, _DISCOUNTED + 1)]
-    share = factor * n / (word_counts[first] + 0.5)
-
-    model = BackoffModel(counts, total, vocabulary, factors, 1 - held / (total + 0.5), words, word_counts, pair,
-                         np.log10(share), np.zeros(0))
-    covered = np.bincount(first, 10 ** model.word_score(word_counts[second]), len(words))
-    model.backoff = np.log10((1 - np.bincount(first, share, len(words))) / (1 - covered))
-    return model
-
-
-def score(docs: DataFrame, model: BackoffModel, scratch: Scratch, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+            both = mix(mix(first.view(np.uint64)) + second.view(np.uint64))
+            _, at, n = np.unique(both, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(first[at]), pa.array(second[at]), pa.array(n)], ["first", "second", "n"])
+
+    numbered = counts.select("word", "n", own.alias("own")).mapInArrow(number, "word long, n long, own double")
+    frequent = scratch.save(numbered.where("word >= 0"), "frequent-words")
+    rare = scratch.save(numbered.where("word < 0"), "rare-words")
+    pairs = scratch.save(texts.mapInArrow(count_pairs, "first long, second long, n long")
+                         .groupBy("first", "second").agg(F.sum("n").alias("n")), "pairs")
+    held = pairs.withColumn("held", discounted(pairs))
+
+    followed = scratch.save(
+        _with_word(held, "second", frequent.select("word", "own"), rare.select("word", "own"))
+        .groupBy(F.col("first").alias("word")).agg(F.sum("held").alias("held"), F.sum("own").alias("covered")), "followed")
+    weight = F.log10((1 - F.col("held") / (F.col("n") + 0.5)) / (1 - F.col("covered")))
+    frequent, rare = (scratch.save(table.join(followed, "word").select("word", "n", "own", weight.alias("weight")), name)
+                      for table, name in ((frequent, "frequent-weights"), (rare, "rare-weights")))
+    scratch.release("words", "frequent-words", "rare-words", "followed")
+
+    def pair_gains(chosen: DataFrame) -> DataFrame:
+        """A pair's own score takes the place of the first word's weight and the second word's score."""
+        second = _with_word(chosen, "second", *(x.select("word", "own") for x in (frequent, rare)))
+        both = _with_word(second, "first", *(x.select("word", F.col("n").alias("times"), "weight") for x in (frequent, rare)))
+        return both.select("first", "second",
+                           (F.log10(F.col("held") / (F.col("times") + 0.5) / F.col("own")) - F.col("weight")).alias("gain"))
+
+    word_gain = (F.log10(F.col("own") / unknown) + F.col("weight")).alias("gain")
+    word_table = frequent.select("word", "n", word_gain).toPandas().sort_values("word")
+    pair_table = pair_gains(held.where(often)).select(
+        (F.col("first") * len(words) + F.col("second")).alias("pair"), "gain").toPandas().sort_values("pair")
+    alone = rare.select(F.col("word").alias("first"), F.lit(_ALONE).alias("second"), "n", word_gain)
+    values = alone.unionByName(pair_gains(held.where(~often)).withColumn("n", F.lit(0).cast("long"))).select(
+        _key("first", "second", len(words)).alias("key"), "n", "gain")
+    return BackoffModel(values, total, vocabulary, unknown, words, np.append(word_table["n"].to_numpy(np.int64), 0),
+                        np.append(word_table["gain"].to_numpy(float), 0), pair_table["pair"].to_numpy(np.int64),
+                        np.append(pair_table["gain"].to_numpy(float), 0))
+
+
+def score(docs: DataFrame, model: BackoffModel, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """log10 probability of every document under the model and under smoothed word counts.
 
     Returns the id, ``n_tokens`` (words and the end), ``n_known`` (those that
     training saw), ``base_score`` (add-half word counts) and ``score``. A null
     text is empty and has only its end. Ids are unique integers.
     """
-    counts, model.counts = model.counts, None
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rare, local = model.rare, replace(model, rare=None)
+    shared = docs.sparkSession.sparkContext.broadcast(local)
+    totals = pa.struct({"n": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        new_base, new_score = np.log10(0.5 / (model.tokens + 0.5 * (model.vocabulary + 1))), np.log10(model.unknown)
         for batch in in_chunks(batches, "text", _CHUNK):
             tokens, starts = _tokens(text_bytes(batch.column("text")))
-            place = _word_places(model.words, tokens)
-            before, often = np.roll(place, 1), place >= 0
-            pair = _places(model.pairs, np.where(often & (before >= 0), before * len(model.words) + place, -1))
-            n = np.where(often, model.word_counts[place], 0) if len(model.words) else np.zeros(len(tokens), np.int64)
-            weight = np.where(before >= 0, model.backoff[before], 0.0) if len(model.words) else np.zeros(len(tokens))
-            value = weight + np.where(often, model.word_score(n), 0.0)
-            if len(model.pairs):
-                value = np.where(pair >= 0, model.pair_scores[pair], value)
-            total = lambda x: np.add.reduceat(x, starts[:-1])
+            word = _word_ids(model.words, tokens)
+            before, often = np.roll(word, 1), word >= 0
+            pair = _places(model.pairs, np.where(often & (before >= 0), before * len(model.words) + word, -1))
+            place = np.where(often, word, -1)
+            total = lambda x: pa.array(np.add.reduceat(x, starts[:-1]))
             ids = batch.column("id")
+            own = [pa.array(np.diff(starts)), total(often.astype(np.int64)),
+                   total(new_base + np.log10(2 * model.word_counts[place] + 1)),
+                   total(new_score + model.word_gains[place] + model.pair_gains[pair])]
+            yield pa.RecordBatch.from_arrays([ids, ids, pa.array(np.full(len(ids), _DOCUMENT)),
+                                              pa.StructArray.from_arrays(own, fields=list(totals))],
+                                             ["id", "first", "second", "own"])
+            (new,), (apart,) = np.nonzero(~often), np.nonzero(pair < 0)
+            owner = np.searchsorted(starts, np.concatenate([new, apart]), "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.nulls(len(ids), pa.int64()), pa.array(np.diff(starts)), pa.array(total(often.astype(np.int64))),
-                 pa.array(total(np.where(often, model.base_score(n), 0.0))), pa.array(total(value))],
-                ["id", "word", "n", "n_known", "base_score", "score"])
-            (rare,) = np.nonzero(~often)
-            owner = np.searchsorted(starts, rare, "right") - 1
-            size = len(rare)
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(owner)), pa.array(tokens[rare].view(np.int64)), pa.array(np.ones(size, np.int64)),
-                 pa.array(np.zeros(size, np.int64)), pa.array(np.zeros(size)), pa.array(np.zeros(size))],
-                ["id", "word", "n", "n_known", "base_score", "score"])
+                [ids.take(pa.array(owner)), pa.array(np.concatenate([word[new], before[apart]])),
+                 pa.array(np.concatenate([np.full(len(new), _ALONE), word[apart]])), pa.nulls(len(owner), totals)],
+                ["id", "first", "second", "own"])
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    parts = scratch.save(source.mapInArrow(
-        add, "id long, word long, n long, n_known long, base_score double, score double"), "parts")
-    times = F.coalesce(counts["n"], F.lit(0))
-    factor = F.when(times <= _DISCOUNTED, F.element_at(F.array(*map(F.lit, model.word_discounts)), times.cast("int") + 1))
-    own = F.when(times > 0, F.coalesce(factor, F.lit(1.0)) * times / (model.tokens + 0.5)).otherwise(model.unknown)
-    rare = (parts.where(F.col("word").isNotNull()).select("id", "word").join(counts, "word", "left")
-            .groupBy("id").agg(F.sum((times > 0).cast("long")).alias("known"),
-                               F.sum(F.log10((times + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))).alias("base"),
-                               F.sum(F.log10(own)).alias("own")))
-    return (parts.where(F.col("word").isNull()).join(rare, "id", "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_tokens"),
-                    (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-                    (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-                    (F.col("score") + F.coalesce("own", F.lit(0.0))).alias("score")))
+    parts = source.mapInArrow(add, "id long, first long, second long, "
+                                   "own struct<n: long, known: long, base: double, score: double>")
+    return (parts.select("id", _key("first", "second", len(local.words)).alias("key"), "own").join(rare, "key", "left")
+            .groupBy(F.col("id").alias(id_col)).agg(
+                F.sum("own.n").alias("n_tokens"),
+                F.sum(F.coalesce("own.known", (F.col("n") > 0).cast("long"))).alias("n_known"),
+                F.sum(F.coalesce("own.base", F.log10(2 * F.col("n") + 1))).alias("base_score"),
+                F.sum(F.coalesce("own.score", "gain")).alias("score")))
 
 
 def score_documents(documents: DataFrame, min_share: float = 5e-7) -> DataFrame:
@@ -208,6 +242,6 @@ def score_documents(documents: DataFrame, min_share: float = 5e-7) -> DataFrame:
     """
     scratch = Scratch(documents.sparkSession, "ngrams")
     model = train(documents.where(held_out_fold() != 1), scratch, min_share=min_share)
-    return score(documents, model, scratch).select(
+    return score(documents, model).select(
         "doc_id", (held_out_fold() == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -12,21 +12,19 @@ from marquee.llm.ngram_model import discounts, score_documents
 END = "</s>"
 
 
-def directly(docs, min_share):
+def directly(docs):
     tokens = {doc: [*(text or "").lower().split(), END] for doc, text in docs}
     training = [t for doc, t in tokens.items() if zlib.crc32(str(doc).encode()) % 5 != 1]
     words = Counter(w for t in training for w in t)
     total = sum(words.values())
-    often = {w for w, n in words.items() if n >= min_share * total}
-    pairs = Counter(p for t in training for p in zip([END, *t], t) if set(p) <= often)
+    pairs = Counter(p for t in training for p in zip([END, *t], t))
     word_factor, pair_factor = discounts(Counter(words.values())), discounts(Counter(pairs.values()))
     factor = lambda factors, n: factors[n] if n <= 5 else 1.0
     single = {w: factor(word_factor, n) * n / (total + 0.5) for w, n in words.items()}
     unknown = 1 - sum(single.values())
     after = {}
     for (a, b), n in pairs.items():
-        if n >= min_share * total:
-            after.setdefault(a, {})[b] = factor(pair_factor, n) * n / (words[a] + 0.5)
+        after.setdefault(a, {})[b] = factor(pair_factor, n) * n / (words[a] + 0.5)
     weight = {a: (1 - sum(x.values())) / (1 - sum(single[b] for b in x)) for a, x in after.items()}
 
     def probability(a, b):
@@ -42,14 +40,14 @@ def directly(docs, min_share):
 
 
 @pytest.mark.parametrize("min_share", [1e-9, 2e-3, 0.9])
-def test_equals_the_dictionaries(spark, min_share):
+def test_equals_the_dictionaries_whatever_share_is_sent_to_tasks(spark, min_share):
     dice = random.Random(6)
     words = ["".join(dice.choices("abcDE", k=dice.randint(1, 5))) for _ in range(300)]
     weights = [1 / (i + 1) for i in range(300)]
     docs = [(i, " ".join(dice.choices(words, weights, k=dice.randint(0, 80)))) for i in range(200)]
     docs += [(300, None), (301, ""), (302, "new words only"), (303, "a " * 5000)]
     frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 AS id", "'w' AS word", "2 AS n")
-    assert {r[0]: tuple(r[1:]) for r in score_documents(frame, min_share).collect()} == directly(docs, min_share)
+    assert {r[0]: tuple(r[1:]) for r in score_documents(frame, min_share).collect()} == directly(docs)
 
 
 def test_empty_table(spark):
