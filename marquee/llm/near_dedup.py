@@ -145,8 +145,8 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, size: int
     return scratch.save(with_both(likely, docs, "text").mapInArrow(similar, "a long, b long"), f"links-{name}")
 
 
-def _rare_shingles(postings: DataFrame, source: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-    """Shingles that few other documents have, for the documents in crowded lists."""
+def _rare_shingles(postings: DataFrame, source: DataFrame, size: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Shingles that few other documents have, for the documents in crowded lists, and the ids of these documents."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text", 1 << 20):
             sets = shingle_sets(text_bytes(batch.column("text")), size)
@@ -159,25 +159,28 @@ def _rare_shingles(postings: DataFrame, source: DataFrame, size: int, scratch: S
     shingles = scratch.save(source.join(crowded, "id", "left_semi").mapInArrow(explode, "id long, shingle long"), "shingles")
     rare = scratch.save(shingles.groupBy("shingle").count().where(F.col("count") <= _RARE), "rare-shingles")
     found = scratch.save(shingles.join(rare, "shingle", "left_semi"), "rare")
-    scratch.release("shingles", "rare-shingles", "crowded-lists", "crowded")
-    return found
+    scratch.release("shingles", "rare-shingles", "crowded-lists")
+    return found, crowded
 
 
 def _still_apart(postings: DataFrame, grouped: DataFrame, rare: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Pairs in different components that may still be similar enough.
 
-    Two documents share no more than the shingles that are not rare and the
-    rare ones they are seen to share, which rules out most pairs of copies
-    that were each edited in their own way. Under each key, members outside its
-    largest component are paired with the others.
+    Two crowded documents share no more than the shingles that are not rare and
+    the rare ones they are seen to share, which rules out most pairs of copies
+    that were each edited in their own way. Of other documents the rare shingles
+    are not known, so a pair with one of them may share the whole smaller set.
+    Under each key, members outside its largest component are paired with the
+    others.
     """
     placed = scratch.save(postings.join(grouped, postings["id"] == grouped["node"], "left")
                           .withColumn("component", F.coalesce("component", "id"))
-                          .select("key", "id", "n", "common", "component"), "placed")
+                          .select("key", "id", "n", "common", "crowded", "component"), "placed")
     apart = scratch.save(
-        placed.groupBy("key", "component").agg(F.count("*").alias("members"), F.min("n").alias("least_n"))
+        placed.groupBy("key", "component").agg(F.count("*").alias("members"), F.min("n").alias("least_n"),
+                                               F.min("crowded").alias("all_crowded"))
         .groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"),
-                            F.count("*").alias("parts"), F.min("least_n").alias("least_n"))
+                            F.count("*").alias("parts"), F.min("least_n").alias("least_n"), F.min("all_crowded").alias("all_crowded"))
         .where("parts > 1").drop("parts"), "apart")
     rest = scratch.save(placed.join(apart, "key"), "rest")
     rest = rest.join(scratch.save(rest.groupBy("id").agg(F.collect_list("key").alias("keys")), "rest-keys"), "id")
@@ -185,13 +188,15 @@ def _still_apart(postings: DataFrame, grouped: DataFrame, rare: DataFrame, perce
     def possible(shared, total):
         return 100 * shared >= percent * (total - shared)
 
-    outside = rest.where((F.col("component") != F.col("main"))
-                         & possible(F.col("common"), F.col("n") + F.greatest("least_n", "common")))
+    most = F.when(F.col("all_crowded"), F.col("common")).otherwise(F.col("n"))
+    outside = rest.where((F.col("component") != F.col("main")) & possible(most, F.col("n") + F.greatest("least_n", most)))
     other = rest.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"),
-                        F.col("common").alias("other_common"), F.col("keys").alias("other_keys"))
+                        F.col("common").alias("other_common"), F.col("crowded").alias("other_crowded"),
+                        F.col("keys").alias("other_keys"))
     first_shared = F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key")  # a pair may share many
     once = (F.col("other") == F.col("main")) | (F.col("id") < F.col("b"))
-    fits = possible(F.least("common", "other_common"), F.col("n") + F.col("m"))
+    fits = possible(F.when(F.col("crowded") & F.col("other_crowded"), F.least("common", "other_common"))
+                    .otherwise(F.least("n", "m")), F.col("n") + F.col("m"))
     by_key = (outside.join(other, "key").where((F.col("component") != F.col("other")) & once & fits & first_shared)
               .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")))
 
@@ -226,10 +231,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     # The largest set below which only equal sets are similar enough needs no search.
     postings = scratch.save(_postings(distinct.where(F.col("n") * (100 - percent) >= percent)), "postings")
-    rare = _rare_shingles(postings, source, shingle_words, scratch)
-    own = scratch.save(rare.groupBy("id").agg(F.count("*").alias("own")), "own")
+    rare, crowded = _rare_shingles(postings, source, shingle_words, scratch)
+    own = scratch.save(crowded.join(rare.groupBy("id").agg(F.count("*").alias("own")), "id", "left").fillna(0, "own"), "own")
     postings = scratch.save(postings.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-                            .drop("own"), "bounded-postings")
+                            .withColumn("crowded", F.col("own").isNotNull()).drop("own"), "bounded-postings")
     scratch.release("postings")
     leaders = scratch.save(
         postings.groupBy("key").agg(

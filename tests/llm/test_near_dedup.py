@@ -5,6 +5,7 @@ import random
 from marquee.llm import near_dedup
 from marquee.llm.components import connected_components
 from marquee.llm.near_dedup import near_duplicates
+from marquee.llm.storage import Scratch
 
 
 def groups(nodes, links):
@@ -48,6 +49,16 @@ def test_equals_the_comparison_of_all_pairs(spark, monkeypatch):
         assert {r[0]: tuple(r[1:]) for r in near_duplicates(frame, size).collect()} == directly(docs, size)
 
 
+def test_a_crowded_document_may_share_its_rare_shingles_with_one_that_is_not(spark):
+    postings = spark.createDataFrame(
+        [(1, 1, 100, 60, True), (1, 2, 100, 100, False), (2, 3, 100, 60, True), (2, 4, 100, 100, True)],
+        "key long, id long, n long, common long, crowded boolean")
+    grouped = spark.createDataFrame([], "node long, component long")
+    rare = spark.createDataFrame([], "id long, shingle long")
+    pairs = near_dedup._still_apart(postings, grouped, rare, 80, Scratch(spark, "test"))
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
+
+
 def test_components_of_long_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200, 200), (301, 300)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
