@@ -16,29 +16,45 @@ from pyspark.sql import functions as F
 from marquee.llm.storage import Scratch
 
 
-def deduplicate_lines(docs: DataFrame, min_lines: int = 3, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_lines: int = 3, text: str = "text", id_col: str = "doc_id",
+                      min_words: int = 50) -> DataFrame:
     """Remove each line in a run of ``min_lines`` or more lines that also occurs earlier.
 
+    A shorter run counts too if it has ``min_words`` or more words, as one line
+    may hold a whole paragraph; short common lines stay.
+
     Earlier means in a document with a smaller id or further up in the same
     one; runs are judged on the input. Blank lines belong to no run and stay.
     Returns all columns of ``docs`` with the text replaced, and
     ``removed_lines``. A null or empty text is left as it is. Ids are unique.
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
+
+    def add_words(total, line):
+        return total + line["words"]
+
     lines = F.transform(F.split(F.col(text), "\n"),
-                        lambda x, i: F.struct(i.alias("at"), F.xxhash64(x).alias("hash"), x.rlike(r"\S").alias("full")))
+                        lambda x, i: F.struct(i.alias("at"), F.xxhash64(x).alias("hash"),
+                                              F.regexp_count(x, F.lit(r"\S+")).alias("words")))
     hashed = scratch.save(docs.where(F.col(text).isNotNull())
-                          .select(F.col(id_col).alias("id"), F.filter(lines, lambda x: x["full"]).alias("lines"))
-                          .where(F.size("lines") >= min_lines), "hashed")
+                          .select(F.col(id_col).alias("id"), F.filter(lines, lambda x: x["words"] > 0).alias("lines"))
+                          .where((F.size("lines") >= min_lines) | (F.aggregate("lines", F.lit(0), add_words) >= min_words)),
+                          "hashed")
 
-    def window(start):
-        inside = F.slice("lines", start, min_lines)
+    def window(start, size):
+        inside = F.slice("lines", start, size)
         least = F.array_min(F.transform(inside, lambda x: F.struct(x["hash"].alias("fingerprint"), x["at"].alias("at"))))
         return F.struct(start.alias("start"), least.alias("least"), F.xxhash64(inside.getField("hash")).alias("content"),
                         inside.getField("at").alias("covers"))
 
-    starts = F.sequence(F.lit(1), F.size("lines") - min_lines + 1)
-    windows = scratch.save(hashed.select("id", F.explode(F.transform(starts, window)).alias("w"))
+    def windows_of(size):
+        starts = F.when(F.size("lines") >= size, F.sequence(F.lit(1), F.size("lines") - size + 1)).otherwise(F.array())
+        if size < min_lines:
+            starts = F.filter(starts, lambda x: F.aggregate(F.slice("lines", x, size), F.lit(0), add_words) >= min_words)
+        return F.transform(starts, lambda x: window(x, size))
+
+    found = F.concat(*map(windows_of, range(1, min_lines + 1)))
+    windows = scratch.save(hashed.select("id", F.explode(found).alias("w"))
                            .select("id", "w.start", "w.least.*", "w.content", "w.covers"), "windows")
 
     place = F.struct("id", "at")

@@ -5,7 +5,7 @@ import random
 from marquee.llm.line_dedup import deduplicate_lines
 
 
-def directly(docs, size):
+def directly(docs, size, words=50):
     seen, out = set(), {}
     for doc, text in sorted(docs, key=lambda x: x[0]):
         if text is None:
@@ -14,11 +14,14 @@ def directly(docs, size):
         lines = text.split("\n")
         full = [i for i, x in enumerate(lines) if x.strip()]
         gone = set()
-        for start in range(len(full) - size + 1):
-            window = tuple(lines[i] for i in full[start:start + size])
-            if window in seen:
-                gone.update(full[start:start + size])
-            seen.add(window)
+        for length in range(1, size + 1):
+            for start in range(len(full) - length + 1):
+                window = tuple(lines[i] for i in full[start:start + length])
+                if length < size and len(" ".join(window).split()) < words:
+                    continue
+                if window in seen:
+                    gone.update(full[start:start + length])
+                seen.add(window)
         out[doc] = ("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
     return out
 
@@ -35,5 +38,15 @@ def test_equals_the_direct_comparison(spark):
         assert {r.doc_id: (r.text, r.removed_lines) for r in out.collect()} == directly(docs, size)
 
 
+def test_short_runs_with_many_words_count(spark):
+    paragraph, half = " ".join(f"w{i}" for i in range(50)), " ".join(f"h{i}" for i in range(25))
+    docs = [(1, paragraph), (2, f"new\n{paragraph}\nlast"), (3, f"{half}\n\n{half} "), (4, f"a\n{half}\n{half} \nb"), (5, half),
+            (6, "short\nlines"), (7, "short\nlines"), (8, paragraph), (9, paragraph[:-4])]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in
+             deduplicate_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == directly(docs, 3)
+    assert {doc: removed for doc, (_, removed) in found.items() if removed} == {2: 1, 4: 2, 8: 1}
+
+
 def test_empty_table(spark):
     assert deduplicate_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
