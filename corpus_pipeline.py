@@ -22,9 +22,15 @@ from marquee.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no language: null texts and texts without letters."""
-    known = identify(docs, train(docs)).where(F.col("lang_pred") != UNDETERMINED).select("doc_id")
-    return docs.join(known, "doc_id", "left_semi")
+    """Drop null texts and texts without letters, and label documents that have no language yet.
+
+    Without any label to learn from, the others stay unlabelled.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify(docs, model).where(F.col("lang_pred") != UNDETERMINED).select("doc_id", "lang_pred")
+    return docs.join(known, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,17 @@
+"""The language stage of the corpus pipeline."""
+
+from corpus_pipeline import keep_known_languages
+
+SCHEMA = "doc_id long, text string, lang string"
+
+
+def test_missing_languages_are_filled_in(spark):
+    docs = [(i, "kalo mitu loka tumi", "xa") if i % 2 else (i, "schein ungver einsch", "xb") for i in range(20)]
+    docs += [(30, "loka kalo", None), (31, "verein ungein", None), (32, "1 + 2", None), (33, None, "xa")]
+    found = {r.doc_id: r.lang for r in keep_known_languages(spark, spark.createDataFrame(docs, SCHEMA), "").collect()}
+    assert found == {i: lang for i, _, lang in docs[:20]} | {30: "xa", 31: "xb"}
+
+
+def test_texts_stay_when_no_document_has_a_language(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12", None), (3, None, None), (4, "\u00e9", None)], SCHEMA)
+    assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {1, 4}
