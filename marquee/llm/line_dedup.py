@@ -3,9 +3,9 @@
 Winnowing: of every window of consecutive lines, the line with the smallest
 hash is its fingerprint. Equal windows have equal fingerprints, so a run that
 occurs twice is bound to share one, and most unique text is ruled out by its
-fingerprints alone. From each shared fingerprint the match is extended both
-ways, over all windows around it. Everything here is built from DataFrame
-functions.
+fingerprints alone. The windows left are compared by a hash of all their lines;
+a longer match is the union of its windows. Everything here is built from
+DataFrame functions.
 """
 
 from __future__ import annotations
