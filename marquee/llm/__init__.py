@@ -12,6 +12,9 @@ Each module holds one operation with its own general interface:
 * ``decontamination``  - find benchmark items in documents, small edits included
 * ``top_k``            - exact nearest vectors by inner product
 * ``ngram_model``      - train and apply an n-gram model with Katz backoff
+* ``manifest``         - one digest that fixes a dataset, and proofs for single rows
+* ``url_filter``       - allow or block URLs by rules and mined token combinations
+* ``conversations``    - repair damaged conversations at the least cost
 
 ``queries`` applies each to the tables of a folder.
 """

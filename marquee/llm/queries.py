@@ -16,11 +16,21 @@ from marquee.llm.packing import pack_documents
 from marquee.llm.passage_dedup import remove_repeated_passages
 from marquee.llm.substring_dedup import remove_repeated_bytes
 from marquee.llm.top_k import top_k
+from marquee.llm.url_filter import judge_urls
 from marquee.llm.warc import archive_and_read
 from marquee.sources.tables import Tables
 
 TOKENIZER = "word_bpe_49k.json"
 
+#: Host, start of the path, verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
 
 def tokenizer_file() -> str:
     """The default tokenizer in the folder that the environment names."""
@@ -76,3 +86,9 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of four fifths of them."""
     return score_documents(Tables(spark, folder).documents)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rule list and what it teaches about other URLs."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(Tables(spark, folder).pages, rules)
