@@ -161,38 +161,39 @@ DIM_FILM_COLUMNS = ("film_key", "film_id", "tmdb_id", "title_cineguru", "title_i
                     "valid_to", "is_current")
 
 
+def films_without_id(dim_film: DataFrame) -> DataFrame:
+    """Current films that the catalog could complete."""
+    return dim_film.where(F.col("is_current") & F.col("tmdb_id").isNull()).select("film_key", "title_cineguru")
+
+
 def enrichment_plan(dim_film: DataFrame, catalog_search: DataFrame, catalog_details: DataFrame) -> DataFrame:
     """Candidates that will be enriched, with the values to write.
 
     Candidates are current films without an id. A candidate whose id is already
     on a current film, or on a lower-keyed candidate, is skipped.
     """
-    cands = dim_film.where(F.col("is_current") & F.col("tmdb_id").isNull()).select("film_key", "title_cineguru")
+    cands = films_without_id(dim_film)
     hits = catalog_top_hit(catalog_search)
     merged = catalog_detail_merge(hits, catalog_details)
     with_hit = cands.join(merged, cands.title_cineguru == merged.query_title).drop("query_title")
     used = dim_film.where(F.col("is_current") & F.col("tmdb_id").isNotNull()).select("tmdb_id").distinct()
     free = with_hit.join(used, "tmdb_id", "left_anti")
     first = free.groupBy("tmdb_id").agg(F.min("film_key").alias("film_key"))
-    return free.join(first, ["tmdb_id", "film_key"]).select(
-        "film_key", "tmdb_id", "title_orig", "director", "runtime_min", "release_date", "genre_ids")
+    return free.join(first, ["tmdb_id", "film_key"]).select("film_key", *ENRICHED_COLUMNS, "genre_ids")
 
 
-def enrich_film_dimension(dim_film: DataFrame, catalog_search: DataFrame, catalog_details: DataFrame):
-    """Next film dimension with catalog values written onto enriched candidates.
+ENRICHED_COLUMNS = ("tmdb_id", "title_orig", "director", "runtime_min", "release_date")
 
-    Returns (next dimension, enriched rows).
-    """
+
+def write_enrichment(dim_film: DataFrame, plan: DataFrame) -> DataFrame:
+    """The film dimension, all columns kept, with the planned values on the planned films, nulls included."""
+    p = plan.select("film_key", F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in ENRICHED_COLUMNS])
+    return dim_film.join(p, "film_key", "left").select(*[
+        F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in ENRICHED_COLUMNS else F.col(c)
+        for c in dim_film.columns])
+
+
+def enrich_film_dimension(dim_film: DataFrame, catalog_search: DataFrame, catalog_details: DataFrame):
+    """Next film dimension with catalog values on enriched films, and the enriched rows."""
     plan = enrichment_plan(dim_film, catalog_search, catalog_details)
-    p = plan.select("film_key", F.lit(True).alias("_hit"),
-                    *[F.col(c).alias(f"_new_{c}") for c in ("tmdb_id", "title_orig", "director",
-                                                             "runtime_min", "release_date")])
-    joined = dim_film.join(p, "film_key", "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    cols = []
-    for c in DIM_FILM_COLUMNS:
-        if c in ("tmdb_id", "title_orig", "director", "runtime_min", "release_date"):
-            cols.append(F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols), plan
+    return write_enrichment(dim_film, plan), plan

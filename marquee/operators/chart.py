@@ -196,4 +196,5 @@ def resolve_source_keys(chart_csv: DataFrame, sources=SOURCE_KEYS, default_key:
     key = (F.when(blank, F.lit(default_key).cast("long"))
            .when(F.try_element_at(lookup, name).isNotNull(), F.try_element_at(lookup, name))
            .otherwise(F.raise_error(F.concat(F.lit("unknown chart source: "), F.col("source"))).cast("long")))
-    return chart_csv.select("file_name", "line_no", key.alias("source_key"), blank.alias("defaulted"))
+    keyed = chart_csv.select("file_name", "line_no", key.alias("source_key"), blank.alias("defaulted"))
+    return keyed.where(F.col("source_key").isNotNull())  # checks every row even if no one reads the column

@@ -217,15 +217,18 @@ class ContractViolation(Exception):
 def enforce(report: DataFrame, mode: str = "fail", sample: int = 5) -> int:
     """Act on a violation report: raise in ``fail`` mode, log in ``warn`` mode.
 
-    Only the count and a few sample rows reach the driver.
+    The report is computed once; a count and an example for each rule and
+    column reach the driver.
     """
     if mode not in ("fail", "warn"):
         raise ValueError(f"unknown mode {mode!r}")
-    n = report.count()
+    kinds = (report.groupBy("contract_id", "rule", "column")
+             .agg(F.count("*").alias("n"), F.first(F.struct("file_name", "line_no", "value")).alias("example"))
+             .orderBy(F.desc("n"), "contract_id", "rule", "column").collect())
+    n = sum(k["n"] for k in kinds)
     if n:
-        ids = sorted({r["contract_id"] for r in report.select("contract_id").distinct().limit(10).collect()})
-        examples = [r.asDict() for r in report.limit(sample).collect()]
-        msg = f"contract {', '.join(ids)} failed with {n} violation(s); e.g. {examples}"
+        examples = [{"rule": k["rule"], "column": k["column"], "rows": k["n"], **k["example"].asDict()} for k in kinds[:sample]]
+        msg = f"contract {', '.join(sorted({k['contract_id'] for k in kinds}))} failed with {n} violation(s); e.g. {examples}"
         if mode == "fail":
             raise ContractViolation(msg)
         log.warning(msg)
@@ -240,3 +243,19 @@ def key_repeats(df: DataFrame, keys, out: str = "occurrences") -> DataFrame:
 def unique_repeats(df: DataFrame, column: str, out: str = "occurrences") -> DataFrame:
     """Non-null values of a column declared unique that occur more than once."""
     return key_repeats(df.where(F.col(column).isNotNull()), [column], out)
+
+
+def key_checks(df: DataFrame, contract: Contract) -> DataFrame:
+    """Repeated values of columns declared unique, and repeated primary keys, as violations."""
+    rows = [unique_repeats(df, c).select(F.lit("unique").alias("rule"), F.lit(c).alias("column"),
+                                         F.col(c).cast("string").alias("value")) for c in contract.unique]
+    if contract.primary_key:
+        keys = list(contract.primary_key)
+        text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in keys])
+        rows.append(key_repeats(df, keys).select(F.lit("primary_key").alias("rule"), F.lit("|".join(keys)).alias("column"),
+                                                 text.alias("value")))
+    found = df.sparkSession.createDataFrame([], "rule string, column string, value string")
+    for more in rows:
+        found = found.unionByName(more)
+    return found.select("rule", "column", F.lit(None).cast("string").alias("file_name"),
+                        F.lit(None).cast("long").alias("line_no"), "value")

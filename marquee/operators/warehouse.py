@@ -174,8 +174,8 @@ def unmatched_titles(cast: DataFrame, dim_film: DataFrame, resolved: DataFrame |
     return resolved.where(F.col("film_key").isNull()).select("title", "written_at", "file_name", "line_no", "date")
 
 
-def _lexicographic_first_mis(spark, nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 8) -> DataFrame:
-    """Greedy independent set in ``ord`` order, computed in rounds.
+def first_independent_set(spark, nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+    """Greedy independent set of a graph in ``ord`` order, computed in rounds; edges go from ``lo`` to ``hi``.
 
     A node joins when none of its earlier neighbours is in; it drops out when
     one is. Each round decides every node whose earlier neighbours are all
@@ -240,7 +240,7 @@ def register_new_films(cast: DataFrame, dim_film: DataFrame, min_score: float =
     edges = (both.select(F.least("o1", "o2").alias("lo"), F.greatest("o1", "o2").alias("hi"), "score",
                          F.col("same"))
              .groupBy("lo", "hi").agg(F.max("score").alias("score"), F.max("same").alias("same"))).checkpoint()
-    status = _lexicographic_first_mis(spark, nodes, edges)
+    status = first_independent_set(spark, nodes, edges)
     films = dense_rank_total(status.where("inset").select("ord"), ["ord"], out="film_rank").checkpoint()
     # each non-registering title joins its best earlier registered neighbour
     cand = (edges.join(films.select(F.col("ord").alias("lo"), "film_rank"), "lo")
@@ -294,6 +294,15 @@ def resolve_film_keys(cast: DataFrame, dim_film: DataFrame, registered: DataFram
     return found.unionByName(registered.select("title", "film_key", F.lit("new").alias("match")))
 
 
+def rows_with_keys(cast: DataFrame, keys: DataFrame) -> DataFrame:
+    """Chart rows with the keys of their fact and the ``reason`` why they can't be loaded, null if they can."""
+    rows = cast.withColumn("source_key", source_key_column()).join(keys.select("title", "film_key"), "title", "left")
+    reason = (F.when(F.col("date").isNull(), "date").when(~F.coalesce(F.col("rank").between(1, 10), F.lit(False)), "rank")
+              .when(F.col("gross_eur").isNull() | (F.col("gross_eur") < 0), "gross_eur")
+              .when(F.col("source_key").isNull(), "source").when(F.col("film_key").isNull(), "title"))
+    return rows.withColumn("reason", reason).withColumn("date_key", D.key_from_date("date"))
+
+
 def load_daily_fact(cast: DataFrame, dim_film: DataFrame, fact: DataFrame, registered: DataFrame | None = None,
                     resolved: DataFrame | None = None):
     """Facts to insert from a cast chart, plus the rows that could not be loaded.
@@ -304,14 +313,9 @@ def load_daily_fact(cast: DataFrame, dim_film: DataFrame, fact: DataFrame, regis
     the same chart inserts nothing. Returns (new facts, rejected rows, keys).
     """
     keys = resolve_film_keys(cast, dim_film, registered, resolved)
-    rows = cast.withColumn("source_key", source_key_column()).join(keys.select("title", "film_key"), "title", "left")
-    ok = (F.col("date").isNotNull() & F.col("rank").between(1, 10) & F.col("gross_eur").isNotNull()
-          & (F.col("gross_eur") >= 0) & F.col("source_key").isNotNull() & F.col("film_key").isNotNull())
-    reason = (F.when(F.col("date").isNull(), "date").when(~F.coalesce(F.col("rank").between(1, 10), F.lit(False)), "rank")
-              .when(F.col("gross_eur").isNull() | (F.col("gross_eur") < 0), "gross_eur")
-              .when(F.col("source_key").isNull(), "source").otherwise("title"))
-    rejected = rows.where(~ok).select("file_name", "line_no", reason.alias("reason"))
-    good = rows.where(ok).withColumn("date_key", D.key_from_date("date"))
+    rows = rows_with_keys(cast, keys)
+    rejected = rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    good = rows.where(F.col("reason").isNull())
     first = first_by(good.select("date_key", "film_key", "source_key", "rank", "gross_eur", "admissions", "cinemas",
                                  "total_gross_eur", "written_at", "file_name", "line_no"),
                      ["date_key", "film_key", "source_key"], ["written_at", "file_name", "line_no"])
@@ -321,19 +325,23 @@ def load_daily_fact(cast: DataFrame, dim_film: DataFrame, fact: DataFrame, regis
     return new, rejected, keys
 
 
-def load_audit_counts(cast: DataFrame, new_facts: DataFrame, rejected: DataFrame, run: str = "load") -> DataFrame:
-    """Rows offered against rows inserted, rejected or dropped as already stored or repeated."""
-    offered = cast.agg(F.count("*").alias("n"))
-    ins = new_facts.agg(F.count("*").alias("n"))
-    rej = rejected.agg(F.count("*").alias("n"))
-    parts = [offered.select(F.lit("offered").alias("outcome"), "n"),
-             ins.select(F.lit("inserted").alias("outcome"), "n"),
-             rej.select(F.lit("rejected").alias("outcome"), "n")]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    wide = out.groupBy().pivot("outcome", ["offered", "inserted", "rejected"]).agg(F.first("n"))
-    dropped = wide.select(F.lit("dropped").alias("outcome"),
-                          (F.col("offered") - F.col("inserted") - F.col("rejected")).alias("n"))
-    return out.unionByName(dropped).select(F.lit(run).alias("run"), "outcome", F.col("n").cast("long").alias("rows"))
+def load_outcomes(cast: DataFrame, keys: DataFrame, fact: DataFrame) -> DataFrame:
+    """What a load makes of every chart row: 'inserted' or 'dropped', with the reason.
+
+    The rules are those of ``load_daily_fact``; a row is also dropped if its
+    fact is 'stored' or an earlier row has it ('repeated'). The columns of the
+    fact come along.
+    """
+    key = ["date_key", "film_key", "source_key"]
+    rows = rows_with_keys(cast, keys).withColumn("avg_per_cinema_eur", T.floor_ratio("gross_eur", "cinemas"))
+    usable = F.col("reason").isNull()
+    order = Window.partitionBy(*key, "reason").orderBy("written_at", "file_name", "line_no")
+    stored = fact.select(*key, F.lit(True).alias("_stored")).distinct()
+    reason = (F.when(~usable, F.col("reason")).when(F.col("_stored"), "stored").when(F.col("_turn") > 1, "repeated"))
+    return (rows.where(usable).withColumn("_turn", F.row_number().over(order)).join(stored, key, "left")
+            .unionByName(rows.where(~usable), allowMissingColumns=True)
+            .withColumn("reason", reason).withColumn("outcome", F.when(F.col("reason").isNull(), "inserted").otherwise("dropped"))
+            .select("file_name", "line_no", "date", "reason", "outcome", *FACT_COLUMNS))
 
 
 # --- cinema backfill -------------------------------------------------------------

@@ -78,7 +78,7 @@ def build_film_metadata(spark: SparkSession, chart_csv: DataFrame, catalog_searc
         F.lit("not_null").alias("rule"), F.lit("title_norm").alias("column"),
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"),
         F.lit(None).cast("string").alias("value"))
-    report = checks.unionByName(nulls).select(F.lit(C.FILM_METADATA.id).alias("contract_id"), *C.VIOLATION_COLUMNS)
+    report = checks.unionByName(nulls).unionByName(C.key_checks(meta, C.FILM_METADATA)).select(F.lit(C.FILM_METADATA.id).alias("contract_id"), *C.VIOLATION_COLUMNS)
     C.enforce(report, "fail")
     meta.write.mode("overwrite").option("header", True).option("escape", '"').csv(out_path)
     return meta
@@ -100,12 +100,13 @@ def ingest_articles(spark: SparkSession, web_pages: DataFrame, out_path: str) ->
 
 def ingest_grid(spark: SparkSession, grid_pages: DataFrame, out_path: str) -> DataFrame:
     """Grid pages to raw chart rows written as CSV per date; a page with no rows is an error."""
-    rows = P.grid_chart(grid_pages).persist()
-    pages = P.nonempty(grid_pages).select("chart_date").distinct()
-    empty = pages.join(rows.select(F.col("date").alias("chart_date")).distinct(), "chart_date", "left_anti")
-    bad = [r["chart_date"] for r in empty.orderBy("chart_date").limit(5).collect()]
+    page = ["url", "fetched_at"]
+    filled = P.grid_rows(P.parse_grid_pages(grid_pages)).where(F.col("rank").between(1, 10)).select(*page)
+    empty = P.nonempty(grid_pages).select(*page).distinct().join(filled.distinct(), page, "left_anti")
+    bad = [(r["url"], str(r["fetched_at"])) for r in empty.orderBy(*page).limit(5).collect()]
     if bad:
-        raise EmptyResult(f"grid pages yielded no rows for dates {bad}")
+        raise EmptyResult(f"grid pages yielded no rows: {bad}")
+    rows = P.grid_chart(grid_pages)
     rows.write.mode("overwrite").partitionBy("date").option("header", True).option("escape", '"').csv(out_path)
     return rows
 
@@ -142,20 +143,6 @@ def rebuild_sundays(web_pages: DataFrame, fact: DataFrame, dim_film: DataFrame,
 
 # --- warehouse ------------------------------------------------------------------------
 
-def load_chart(spark: SparkSession, chart_csv: DataFrame, dim_film: DataFrame, fact: DataFrame,
-               film_out: str, fact_out: str, created_at: dt.datetime):
-    """Load a raw chart: new films are written before new facts so a retry converges."""
-    cast = CH.cast_chart(chart_csv)
-    resolved = W.resolve_existing(cast, dim_film)
-    registered = W.register_new_films(cast, dim_film, resolved=resolved).persist()
-    new_facts, rejected, _ = W.load_daily_fact(cast, dim_film, fact, registered, resolved)
-    films = dim_film.unionByName(W.new_film_rows(registered, created_at), allowMissingColumns=True)
-    films.write.mode("overwrite").parquet(film_out)
-    facts = fact.unionByName(new_facts.withColumn("created_at", F.lit(created_at).cast("timestamp_ntz")))
-    facts.write.mode("overwrite").parquet(fact_out)
-    return W.load_audit_counts(cast, new_facts, rejected, "load")
-
-
 def seed_dimensions(spark: SparkSession, fact: DataFrame, dim_source: DataFrame | None, dim_genre: DataFrame,
                     dim_distributor: DataFrame, calendar: DataFrame | None, out_folder: str) -> DataFrame:
     """Write the lookup dimensions with their seed rows and the calendar of all days with facts.

@@ -20,11 +20,17 @@ from marquee.operators import catalog as CT
 from marquee.operators import chart as CH
 from marquee.operators import contracts as C
 from marquee.operators import facts as FA
+from marquee.operators import film_identity as FI
+from marquee.operators import marts as MA
 from marquee.operators import matching as M
 from marquee.operators import pages as P
+from marquee.operators import revisions as R
 from marquee.operators import sunday as SU
 from marquee.operators import warehouse as W
+from marquee.plans import refresh as RF
+from marquee.plans.jobs import scratch_dir
 from marquee.sources.tables import Tables
+from marquee.sources.warehouse import Warehouse
 
 CAST_COLUMNS = ("file_name", "line_no", "date", "rank", "title", "gross_eur", "admissions", "cinemas",
                 "avg_per_cinema_eur", "total_gross_eur", "source", "written_at")
@@ -109,6 +115,16 @@ def resolve_source_keys(spark, folder):
     return CH.resolve_source_keys(_t(spark, folder).chart_csv)
 
 
+def publish_current_chart(spark, folder):
+    """One valid chart from overlapping files: the latest to state a day replaces the others."""
+    return R.current_chart(_cast(_t(spark, folder)))
+
+
+def chart_revision_history(spark, folder):
+    """Every state that each chart line has had as later files restated its day."""
+    return R.chart_history(_cast(_t(spark, folder)))
+
+
 def contract_structure_checks(spark, folder):
     return C.structure_checks(_t(spark, folder).chart_csv, C.RAW_CHART)
 
@@ -211,6 +227,23 @@ def distributor_film_count(spark, folder):
     return FA.distributor_film_count(_preferred(t), t.dim_film, t.dim_distributor)
 
 
+def daily_film_mart(spark, folder):
+    """Every charted film and day with its distributor, director, genre, calendar and day of run."""
+    t = _t(spark, folder)
+    bridge = CT.film_genre_bridge(t.dim_film, t.catalog_details, t.dim_genre)
+    return MA.daily_film_mart(_preferred(t), t.dim_film, t.dim_distributor, t.dim_genre, bridge)
+
+
+def year_over_year_weeks(spark, folder):
+    """Gross of each cinema week and year so far against the year before."""
+    return MA.year_over_year_weeks(_preferred(_t(spark, folder)))
+
+
+def opening_weekends(spark, folder):
+    """Opening weekend of each film, and its whole run as a multiple of it."""
+    return MA.opening_weekends(_preferred(_t(spark, folder)))
+
+
 def source_disagreement(spark, folder):
     return FA.source_disagreement(_t(spark, folder).fact_box_office_daily)
 
@@ -286,7 +319,7 @@ def film_genre_bridge(spark, folder):
 
 def enrich_film_dimension(spark, folder):
     t = _t(spark, folder)
-    return CT.enrich_film_dimension(t.dim_film, t.catalog_search, t.catalog_details)[0]
+    return CT.enrich_film_dimension(t.dim_film, t.catalog_search, t.catalog_details)[0].select(*CT.DIM_FILM_COLUMNS)
 
 
 # --- warehouse ----------------------------------------------------------------------
@@ -319,11 +352,43 @@ def load_daily_fact(spark, folder):
     return W.load_daily_fact(_cast(t), t.dim_film, t.fact_box_office_daily)[0]
 
 
-def load_audit_counts(spark, folder):
+def _scratch_warehouse(t: Tables, label: str) -> tuple[Warehouse, str]:
+    """A warehouse of the folder's tables in the shared checkpoint folder, and an unused folder beside it."""
+    base = scratch_dir(t.spark, label)
+    warehouse = Warehouse(t.spark, f"{base}/warehouse")
+    warehouse.create(RF.warehouse_tables(t), lambda built: None)
+    return warehouse, f"{base}/run"
+
+
+def create_warehouse(spark, folder):
+    """Rows of each table of a new warehouse."""
+    return RF.create_warehouse(_t(spark, folder), f"{scratch_dir(spark, 'warehouse')}/warehouse")
+
+
+def load_audit_counts(spark, folder, at: dt.datetime = dt.datetime(2027, 1, 1)):
+    """Rows offered, inserted, updated and dropped by a load, a cinema backfill and a film enrichment."""
+    t = _t(spark, folder)
+    warehouse, run = _scratch_warehouse(t, "audit")
+    return RF.audited_runs(t, warehouse, RF.RunLog(spark, run), at)
+
+
+def nightly_refresh(spark, folder, at: dt.datetime = dt.datetime(2027, 1, 1)):
+    """What became of each day's saved pages in a copy of the warehouse."""
+    t = _t(spark, folder)
+    warehouse, run = _scratch_warehouse(t, "nightly")
+    return RF.nightly_refresh(t, warehouse, run, at)
+
+
+def merge_duplicate_films(spark, folder):
+    """Films that share a catalog id with a kept one, and whether their facts can join its own."""
+    t = _t(spark, folder)
+    return FI.find_duplicate_films(t.dim_film, CT.catalog_top_hit(t.catalog_search), t.fact_box_office_daily)
+
+
+def realign_fact_versions(spark, folder):
+    """Facts on another film version than the one of their day, and whether they can move there."""
     t = _t(spark, folder)
-    cast = _cast(t)
-    new, rejected, _ = W.load_daily_fact(cast, t.dim_film, t.fact_box_office_daily)
-    return W.load_audit_counts(cast, new, rejected, "load")
+    return FI.misplaced_facts(t.fact_box_office_daily, t.dim_film)
 
 
 def backfill_cinemas(spark, folder):
