@@ -67,14 +67,15 @@ class Warehouse:
         raise FileExistsError(f"{self.root} exists and is no warehouse")
 
     def read(self, name: str) -> DataFrame:
-        stored = self.spark.read.parquet(table_path(self.root, name))
-        return stored.select(*[x.split()[0] for x in SCHEMAS[name].split(", ")])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.root, name)).drop(PARTITION)
+
+    def _monthly_facts(self) -> DataFrame:
+        return self.spark.read.schema(f"{SCHEMAS[FACTS]}, {PARTITION} int").parquet(table_path(self.root, FACTS))
 
     def facts_between(self, first_key: int, last_key: int) -> DataFrame:
         """Facts of a range of date keys; only the partitions of its months are read."""
-        stored = self.spark.read.parquet(table_path(self.root, FACTS))
-        return stored.where(F.col(PARTITION).between(first_key // 100, last_key // 100)
-                            & F.col("date_key").between(first_key, last_key)).drop(PARTITION)
+        months = F.col(PARTITION).between(first_key // 100, last_key // 100)
+        return self._monthly_facts().where(months & F.col("date_key").between(first_key, last_key)).drop(PARTITION)
 
     def _write(self, rows: DataFrame, root: str, name: str, mode: str) -> None:
         rows = typed(name, rows)
@@ -125,8 +126,8 @@ class Warehouse:
             gone = gone.unionByName(removed.select(*key)).checkpoint()
         months = sorted(r.month for r in gone.select(month).distinct().collect())
         if months:
-            stored = self.spark.read.parquet(table_path(self.root, FACTS)).where(F.col(PARTITION).isin(months))
-            kept = stored.drop(PARTITION).join(gone, key, "left_anti")
+            stored = self._monthly_facts().where(F.col(PARTITION).isin(months)).drop(PARTITION)
+            kept = stored.join(gone, key, "left_anti")
             after = kept.unionByName(written).checkpoint()
             self._write(after, self.root, FACTS, "overwrite")
             left = {r.month for r in after.select(month).distinct().collect()}
