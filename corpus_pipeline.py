@@ -29,15 +29,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = identify(docs, model).where(F.col("lang_pred") != UNDETERMINED).select("doc_id", "lang_pred")
-    return docs.join(known, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    known = identify(docs, model, keep_columns=True).where(F.col("lang_pred") != UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score", "spans")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that came earlier, and drop documents of which nothing is left."""
     cut = deduplicate_lines(docs)
-    return (cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).drop("removed_lines")
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
+    left = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).drop("removed_lines")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
