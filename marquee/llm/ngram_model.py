@@ -110,7 +110,7 @@ def _with_word(pairs: DataFrame, side: str, frequent: DataFrame, rare: DataFrame
     """
     often = F.col(side) >= 0
     return (pairs.where(often).join(F.broadcast(frequent.withColumnRenamed("word", side)), side)
-            .unionByName(pairs.where(~often).join(rare.withColumnRenamed("word", side), side)))
+            .unionByName(pairs.where(~often).join(rare.withColumnRenamed("word", side).hint("shuffle_hash"), side)))
 
 
 def train(docs: DataFrame, scratch: Scratch, text: str = "text", min_share: float = 5e-7) -> BackoffModel:
@@ -183,6 +183,8 @@ def train(docs: DataFrame, scratch: Scratch, text: str = "text", min_share: floa
     alone = rare.select(F.col("word").alias("first"), F.lit(_ALONE).alias("second"), "n", word_gain)
     values = alone.unionByName(pair_gains(held.where(~often)).withColumn("n", F.lit(0).cast("long"))).select(
         _key("first", "second", len(words)).alias("key"), "n", "gain")
+    values = scratch.save(values, "gains")
+    scratch.release("pairs", "frequent-weights", "rare-weights")
     return BackoffModel(values, total, vocabulary, unknown, words, np.append(word_table["n"].to_numpy(np.int64), 0),
                         np.append(word_table["gain"].to_numpy(float), 0), pair_table["pair"].to_numpy(np.int64),
                         np.append(pair_table["gain"].to_numpy(float), 0))
@@ -226,7 +228,7 @@ def score(docs: DataFrame, model: BackoffModel, text: str = "text", id_col: str
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     parts = source.mapInArrow(add, "id long, first long, second long, "
                                    "own struct<n: long, known: long, base: double, score: double>")
-    return (parts.select("id", _key("first", "second", len(local.words)).alias("key"), "own").join(rare, "key", "left")
+    return (parts.select("id", _key("first", "second", len(local.words)).alias("key"), "own").join(rare.hint("shuffle_hash"), "key", "left")
             .groupBy(F.col("id").alias(id_col)).agg(
                 F.sum("own.n").alias("n_tokens"),
                 F.sum(F.coalesce("own.known", (F.col("n") > 0).cast("long"))).alias("n_known"),
@@ -240,7 +242,7 @@ def score_documents(documents: DataFrame, min_share: float = 5e-7) -> DataFrame:
     ``held_out`` marks the fifth that training never saw; ``train_tokens`` is
     the number of tokens it did see.
     """
-    scratch = Scratch(documents.sparkSession, "ngrams")
+    scratch = Scratch(documents.sparkSession, "ngrams", free_shuffles=True)
     model = train(documents.where(held_out_fold() != 1), scratch, min_share=min_share)
     return score(documents, model).select(
         "doc_id", (held_out_fold() == 1).alias("held_out"), "n_tokens", "n_known",
