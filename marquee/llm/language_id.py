@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from marquee.llm.text_arrays import Words, in_chunks
 from marquee.session import make_importable_on_workers
@@ -163,23 +164,26 @@ def _best_languages(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> n
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", id_col: str = "doc_id",
-             switch_penalty: float = 15.0) -> DataFrame:
+             switch_penalty: float = 15.0, keep_columns: bool = False) -> DataFrame:
     """Language, certainty and language spans of every document.
 
     Returns the id, ``lang_pred``, ``score`` and ``spans``, an array of
-    (lang, first_word, n_words). ``lang_pred`` is the language that holds most
+    (lang, first_word, n_words). With ``keep_columns`` all columns of ``docs``
+    come first, but for those of the same three names. ``lang_pred`` is the language that holds most
     of the words' bytes, the first in alphabetical order on ties, and
     ``score`` its share, from 0 to 1. A null text, a text without letters and
     a model without languages give 'und', 0 and no spans. Only the text is
     looked at. The whole text counts, however long.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[id_col].dataType.simpleString()
+    found = ("lang_pred", "score", "spans")
+    kept = [c for c in docs.columns if c not in found] if keep_columns else [id_col]
+    places = [f"c{i}" for i in range(len(kept))]  # own names, as a column of docs may have any
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in in_chunks(batches, "text", 1 << 23):
+        for batch in in_chunks(batches, "text", 1 << 21):
             texts = _lowered(batch.column("text"))
             known = np.array([bool(model.languages) and x is not None and bool(_LETTER.search(x))
                               for x in batch.column("text").to_pylist()], bool)
@@ -200,13 +204,14 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", id_col:
                  pa.array(sizes, pa.int32())], ["lang", "first_word", "n_words"])
             offsets = np.searchsorted(doc[new], np.arange(len(texts) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(names[winner], pa.string()), pa.array(score),
-                 pa.ListArray.from_arrays(pa.array(offsets), spans)], ["id", "lang_pred", "score", "spans"])
-
-    spans = "array<struct<lang: string, first_word: int, n_words: int>>"
-    out = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(
-        label, f"id {kind}, lang_pred string, score double, spans {spans}")
-    return out.withColumnRenamed("id", id_col)
+                [*(batch.column("text" if c == text else at) for c, at in zip(kept, places)),
+                 pa.array(names[winner], pa.string()), pa.array(score),
+                 pa.ListArray.from_arrays(pa.array(offsets), spans)], [*places, *found])
+
+    added = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang: string, first_word: int, n_words: int>>")
+    schema = StructType([*(StructField(at, docs.schema[c].dataType) for c, at in zip(kept, places)), *added])
+    rows = docs.select(F.col(text).alias("text"), *[F.col(c).alias(at) for c, at in zip(kept, places) if c != text])
+    return rows.mapInArrow(label, schema).toDF(*kept, *found)
 
 
 def held_out_fold(id_col: str = "doc_id", folds: int = 5):

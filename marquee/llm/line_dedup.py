@@ -75,7 +75,7 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = 3, text: str = "text", i
     cleaned = scratch.save(removed.join(kept, "id", "left").select(
         F.col("id").alias("_id"), F.col("n").alias("_n"), F.coalesce(F.array_join("rest", "\n"), F.lit("")).alias("_text")),
         "cleaned")
-    changed = F.when(F.col("_n").isNull(), F.col(text)).otherwise(F.col("_text"))
+    changed = F.when(cleaned["_n"].isNull(), docs[text]).otherwise(cleaned["_text"])
     return docs.join(cleaned, docs[id_col] == cleaned["_id"], "left").select(
         *[changed.alias(c) if c == text else docs[c] for c in docs.columns if c != "removed_lines"],
-        F.coalesce("_n", F.lit(0)).alias("removed_lines"))
+        F.coalesce(cleaned["_n"], F.lit(0)).alias("removed_lines"))
