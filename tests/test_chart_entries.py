@@ -1,67 +1,35 @@
-"""Ranked article lines parse into chart entries exactly as the two line formats' patterns say."""
+"""Ranked article lines of both formats, each with the values that a reader finds in it."""
 
-import collections
-import os
-import re
+import datetime as dt
 
 import pytest
 
-from marquee.plans import queries as Q
-
-D = "[–-]"
-N = r"[\d.,]+"
-# Per format, the strict pattern first, then the loose one; group names say which field each captures.
-PATTERNS = {
-    "A": [
-        rf"\s*(?P<rank>\d{{1,2}})\s*{D}\s*(?P<title>.+?)\s*{D}\s*(?P<gross>{N})\s*euro\s*\((?P<adm>{N})\s*spettatori\)"
-        rf"\s*{D}\s*(?P<cin>{N})\s*cinema.*?tot\.\s*(?P<tot>{N})",
-        rf"\s*(?P<rank>\d{{1,2}})\s*{D}\s*(?P<title>[^–\-0-9].*?)\s*{D}\s*(?P<gross>{N})\s*euro"
-        rf"(?:\s*\((?P<adm>{N})\s*spettatori\))?(?:.*?(?P<cin>{N})\s*cinema)?.*?tot\.\s*(?P<tot>{N})",
-    ],
-    "B": [
-        rf"\s*(?P<rank>\d{{1,2}})\.\s+(?P<title>.+)\s*{D}\s*€\s*(?P<gross>{N})\s*{D}\s*(?P<cin>{N})\s*cinema/€\s*{N}"
-        rf"(?:\s*{D}\s*Tot\.\s*€\s*(?P<tot>{N}))?",
-        rf"\s*(?P<rank>\d{{1,2}})\.\s+(?P<title>.+?)\s*{D}\s*€\s*(?P<gross>{N})(?:.*?(?P<cin>{N})\s*cinema)?"
-        rf"(?:.*?Tot\.\s*€\s*(?P<tot>{N}))?",
-    ],
-}
-COMPILED = {k: [re.compile(p, re.IGNORECASE) for p in v] for k, v in PATTERNS.items()}
-
-
-def _int(text):
-    if text is None:
-        return None
-    digits = text.replace(".", "").replace(",", "")
-    return int(digits) if re.fullmatch(r"[0-9]+", digits) else None
-
-
-def parse(line, fmt):
-    for pattern in COMPILED[fmt]:
-        m = pattern.match(line)
-        if m:
-            g = m.groupdict()
-            return (_int(g["rank"]), g["title"].strip(), _int(g["gross"]), _int(g.get("adm")), _int(g["cin"]),
-                    _int(g["tot"]))
-    return None
-
-
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_entries_match_patterns(spark, data_root, folder_name):
-    folder = os.path.join(data_root, folder_name)
-    if not os.path.isdir(folder):
-        pytest.skip(f"no {folder_name} tables")
-    formats = collections.defaultdict(list)
-    for r in Q.format_dispatch(spark, folder).collect():
-        formats[(r["url"], r["fetched_at"])].append(r["format"])
-    want = collections.Counter()
-    for r in Q.article_rank_lines(spark, folder).collect():
-        for fmt in formats[(r["url"], r["fetched_at"])]:
-            parsed = parse(r["line"], fmt)
-            if parsed is not None:
-                want[(r["url"], r["fetched_at"], r["line_pos"], *parsed)] += 1
-    got = collections.Counter(
-        (r["url"], r["fetched_at"], r["line_pos"], r["rank"], r["title"], r["gross_eur"], r["admissions"],
-         r["cinemas"], r["total_gross_eur"]) for r in Q.chart_entries(spark, folder).collect())
-    assert sum(want.values()) > 0
-    missing, extra = want - got, got - want
-    assert not missing and not extra, f"missing {list(missing)[:3]} extra {list(extra)[:3]}"
+from marquee.operators import pages as P
+
+# Invented lines: (line, rank, title, gross, admissions, cinemas, running total).
+FORMAT_A = [
+    ("1 – Il faro – 152.300 euro (20.100 spettatori) – 350 cinema/435 euro – tot. 1.152.300", 1, "Il faro", 152300, 20100, 350, 1152300),
+    ("2 - La - notte - 9.000 EURO (1.000 Spettatori) - 12 CINEMA/750 - TOT. 9,000", 2, "La - notte", 9000, 1000, 12, 9000),
+    ("10 – 1945 – 800 euro (90 spettatori) – 4 cinema/200 euro – tot. 10.800", 10, "1945", 800, 90, 4, 10800),
+    ("3 – Senza pubblico – 5.000 euro – 40 cinema/125 euro – tot. 50.000", 3, "Senza pubblico", 5000, None, 40, 50000),
+    ("4 – Senza sale – 5.000 euro (700 spettatori) – tot. 50.000", 4, "Senza sale", 5000, 700, None, 50000),
+    ("5 – Due righe – 1 euro – tot. 2", 5, "Due righe", 1, None, None, 2),
+    ("6 – Senza totale – 5.000 euro (700 spettatori) – 3 cinema/9 euro", None),
+    ("7. Altro formato – €5.000 – 3 cinema/€9", None),
+]
+FORMAT_B = [
+    ("1. Il faro – €152.300 – 350 cinema/€435 – Tot. €1.152.300", 1, "Il faro", 152300, None, 350, 1152300),
+    ("2. Prima – parte – € 7.000 – 70 cinema/€100", 2, "Prima – parte", 7000, None, 70, None),
+    ("3. Senza sale – €7.000", 3, "Senza sale", 7000, None, None, None),
+    ("4. Solo totale – €7.000 – Tot. €8.000", 4, "Solo totale", 7000, None, None, 8000),
+    ("5 – Altro formato – 10 euro – tot. 20", None),
+]
+
+
+@pytest.mark.parametrize("fmt, lines", [("A", FORMAT_A), ("B", FORMAT_B)])
+def test_values_of_each_line(spark, fmt, lines):
+    rows = [("u", dt.datetime(2024, 1, 1), "h", "Anna", [line for line, *_ in lines])]
+    parsed = spark.createDataFrame(rows, "url string, fetched_at timestamp_ntz, page_hash string, author string, rank_lines array<string>")
+    author = parsed.select(P.author_hash(parsed.author)).first()[0]
+    found = {r.line_pos: tuple(r[c] for c in P.ENTRY_COLUMNS) for r in P.chart_entries(parsed, {author: fmt}).collect()}
+    assert found == {i: tuple(values) for i, (_, *values) in enumerate(lines, 1) if len(values) > 1}
