@@ -8,7 +8,7 @@ from marquee.operators import pages as P
 from marquee.plans import jobs
 
 MONDAY, TUESDAY = dt.date(2024, 3, 4), dt.date(2024, 3, 5)
-ARTICLE = "https://news.example/2024/03/05/box-office-lunedi-4-marzo/"
+ARTICLE = "https://news.example/2024/03/04/box-office-lunedi-4-marzo/"
 
 
 def article(*paragraphs):
