@@ -10,6 +10,7 @@ lengths and hands out the actual pieces at the end.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -19,16 +20,19 @@ from unicodedata import normalize
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from marquee.llm.storage import Scratch
-from marquee.llm.text_arrays import in_chunks, text_bytes
+from marquee.llm.text_arrays import in_chunks
 
 END_OF_DOCUMENT = 1
-_MARKS = frozenset(b".,;:!?")
+_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 _CACHED_WORDS = 2_500_000  # about 400 MB in each worker
 
 
@@ -44,12 +48,25 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-        special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        # First bytes of combining marks: some merge with a small letter only, so case matters before one.
-        self.needs_case = [*special, b"\xcc", b"\xcd"]
+        special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        # Some combining marks merge with a small letter only, so case matters before one.
+        self.needs_case = "|".join(["[\u0300-\u037f]", *(re.escape(x.lower()) for x in special)])
+        self.marks = _MARKS.translate(None, "".join(special).encode())
         encode = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
         self.ignores_case = all(encode(x) == encode(x.lower()) for x in ascii_uppercase)
 
+        # Words of small letters need no normalising, and a suffix of their tokens tells where they end.
+        self.plain, suffix = Tokenizer.from_file(path), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        letters = [x for x in map(chr, range(256)) if _PLAIN_WORD.fullmatch(x)]
+        self.has_ends = bool(suffix) and all(
+            encode(x) == self.plain.encode(x, add_special_tokens=False).ids for x in letters)
+        if self.has_ends:
+            vocabulary = self.tokenizer.get_vocab()
+            self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.is_end[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word, from one pass over all of them: a pass for each takes half as long again."""
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
@@ -59,30 +76,58 @@ class WordTokenizer:
         ids = array("I", found.ids).tobytes()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
+    def _encode_plain_words(self, words: list[str]) -> list[bytes]:
+        """The same for words of small letters, in half the time."""
+        if self.has_ends:
+            ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.is_end[ids]) + 4).tolist()
+            if len(ends) == len(words):
+                ids = ids.tobytes()
+                return [ids[a:b] for a, b in zip([0, *ends], ends)]
+        return self._encode_words(words)
+
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; a mark at the end of a word has tokens of its own, if it follows a letter.
+        """Encode new words; marks at the end of a word have tokens of their own, if they follow a letter.
 
         Some letters end in a combining mark once they are normalised.
         """
-        marked = [w for w in words if w[-1] in _MARKS
-                  and (w[:-1].isalpha() or normalize("NFC", w[:-1].decode().lower()).isalpha())]
-        plain = words.difference(marked).union(w[:-1] for w in marked).union(w[-1:] for w in marked)
-        new = list(plain.difference(self.known))
-        for at in range(0, len(new), 1000):
-            part = new[at:at + 1000]
-            self.known.update(zip(part, self._encode_words([w.decode() for w in part])))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, without special tokens."""
+        marked, parts = [], set()
+        for word in words:
+            stem = word.rstrip(self.marks)
+            if len(stem) < len(word) and (stem.isalpha() or normalize("NFC", stem.decode().lower()).isalpha()):
+                marks = word[len(stem):]
+                marked.append((word, stem, marks))
+                parts.update((stem, marks))
+            else:
+                parts.add(word)
+        plain, other = [], []
+        for word in parts.difference(self.known):
+            text = word.decode()
+            (plain if _PLAIN_WORD.fullmatch(text) else other).append((word, text))
+        for new, encode in ((plain, self._encode_plain_words), (other, self._encode_words)):
+            for at in range(0, len(new), 1000):
+                part, texts = zip(*new[at:at + 1000])
+                self.known.update(zip(part, encode(texts)))
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, stem, marks in marked)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian 32-bit ids of each text, without special tokens; null is empty."""
+        whole = texts.take(pa.array(np.arange(len(texts))))  # a copy, as ascii_lower garbles slices
+        texts = pc.fill_null(whole.cast(pa.large_string()), "")
         if self.ignores_case:
-            lowered = [x.lower() for x in texts]
-            texts = [x if any(s in low for s in self.needs_case) else low for x, low in zip(texts, lowered)]
-        split = [x.split() for x in texts]
+            small = pc.ascii_lower(texts)
+            texts = pc.if_else(pc.match_substring_regex(small, self.needs_case), texts, small)
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        self._learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._learn(set(words).difference(self.known))
+        ids = pa.array([self.known[word] for word in words], pa.large_binary()).take(coded.indices)
+        _, ends, tokens = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * len(split.offsets)
+        tokens = memoryview(tokens or b"")
+        return [tokens[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 #: Kept between the tasks of a worker, with the words they know.
@@ -105,9 +150,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 4096, text:
         if tokenizer_file not in _tokenizers:
             _tokenizers[tokenizer_file] = WordTokenizer(tokenizer_file)
         tokenizer = _tokenizers[tokenizer_file]
-        for batch in in_chunks(batches, "text", 1 << 22):
+        for batch in in_chunks(batches, "text", 1 << 23):
             rows, pieces = [], []
-            for i, ids in enumerate(tokenizer.encode(text_bytes(batch.column("text")))):
+            for i, ids in enumerate(tokenizer.encode(batch.column("text"))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]

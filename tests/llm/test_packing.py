@@ -5,10 +5,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from marquee.llm.packing import best_two_fit, pack, token_pieces, training_sequences
+from marquee.llm.packing import WordTokenizer, best_two_fit, pack, token_pieces, training_sequences
 
 
 def test_no_sequence_overflows_and_few_are_needed():
@@ -52,5 +53,14 @@ def test_round_trip(spark, tokenizer_file):
     assert sum(map(len, sequences.values())) == sum(map(len, found.values())) and max(map(len, sequences.values())) <= 64
 
 
+def test_slices_of_a_batch(tokenizer_file):
+    texts = [f"Größe{i} don't STOP###, ¡olé{i % 7}!" * (i % 5) for i in range(3000)] + [None]
+    words, tokenizer = WordTokenizer(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    for start in (0, 1000, 2000):
+        part = pa.array(texts).slice(start, 1001)
+        expected = [tokenizer.encode(x or "", add_special_tokens=False).ids for x in part.to_pylist()]
+        assert [np.frombuffer(x, "<u4").tolist() for x in words.encode(part)] == expected
+
+
 def test_empty_table(spark, tokenizer_file):
     assert pack(token_pieces(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file)).collect() == []
