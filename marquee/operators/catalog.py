@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
 from marquee.functions import text as T
+from marquee.functions.similarity import token_set_score_udf
 
 SEARCH_SCHEMA = Ty.StructType([
     Ty.StructField("page", Ty.LongType()),
@@ -124,6 +125,42 @@ def metadata_key_check(top_hits: DataFrame) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
+def review_catalog_matches(dim_film: DataFrame, catalog_search: DataFrame, min_score: float = 80.0) -> DataFrame:
+    """Best catalog entry of each current film among all saved search results for its title.
+
+    The top hit is taken untested when films are enriched, so a remake or a
+    namesake can end up on a film. Here every result counts, with the better
+    token-set score of its two titles, ``min_score`` at least. Ties go to the
+    release nearest to the film's first day in the warehouse, then to the id
+    that the film has, then to the lowest id.
+
+    ``verdict`` is confirmed, replace, new (the film has no id yet),
+    unsupported (nothing saved fits the id it has) or none.
+    """
+    first_day = dim_film.groupBy("film_id").agg(F.min("valid_from").alias("first_day"))
+    films = (dim_film.where("is_current").select("film_key", "film_id", "tmdb_id", "title_cineguru")
+             .join(first_day, "film_id"))
+    titles = films.select("title_cineguru", T.title_norm("title_cineguru").alias("title_norm")).distinct()
+    results = F.when(is_json_object("response"), F.from_json("response", SEARCH_SCHEMA))["results"]
+    found = (catalog_search.select(T.title_norm("query_title").alias("title_norm"), F.explode(results).alias("r"))
+             .where(F.col("r.id").isNotNull())
+             .select("title_norm", F.col("r.id").alias("id"), F.coalesce("r.title", F.lit("")).alias("title"),
+                     F.coalesce("r.original_title", F.lit("")).alias("original"),
+                     T.iso_date(F.col("r.release_date")).alias("released")).distinct())
+    scored = (titles.join(found, "title_norm")
+              .withColumn("score", F.greatest(token_set_score_udf("title_cineguru", "title"),
+                                              token_set_score_udf("title_cineguru", "original")))
+              .where(F.col("score") >= min_score).select("title_cineguru", "id", "released", "score"))
+    days = F.abs(F.date_diff("released", "first_day"))
+    order = F.struct(-F.col("score"), days.isNull(), days, ~F.col("id").eqNullSafe(F.col("tmdb_id")), F.col("id"))
+    best = films.join(scored, "title_cineguru").groupBy("film_key").agg(
+        F.min_by("id", order).alias("best_id"), F.max("score").alias("score"))
+    own, other = F.col("tmdb_id"), F.col("best_id")
+    verdict = (F.when(own == other, "confirmed").when(own.isNotNull() & other.isNotNull(), "replace")
+               .when(other.isNotNull(), "new").when(own.isNotNull(), "unsupported").otherwise("none"))
+    return films.join(best, "film_key", "left").select("film_key", "tmdb_id", "best_id", "score", verdict.alias("verdict"))
+
+
 def chart_with_metadata(cast: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every chart row with metadata on its normalised title, or nulls.
 

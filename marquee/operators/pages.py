@@ -444,20 +444,20 @@ def header_field(label: Column) -> Column:
             .when(s.contains("presenze"), F.when(s == "presenze", "attendance").otherwise("attendance_total")))
 
 
-def parse_grid_pages(grid_pages: DataFrame) -> DataFrame:
+def parse_grid_pages(grid_pages: DataFrame, keep=()) -> DataFrame:
     """Each non-empty grid page with its header positions per field and its body rows.
 
     The header map is computed inside the row with array functions, so it
     needs no shuffle: a later header replaces an earlier one for a field, and
-    unmapped fields keep positions 0 to 8.
+    unmapped fields keep positions 0 to 8. ``keep`` names further columns to pass on.
     """
-    parsed = nonempty(grid_pages).select("url", "fetched_at", "chart_date", grid_parts_udf("html").alias("g"))
+    parsed = nonempty(grid_pages).select("url", "fetched_at", "chart_date", *keep, grid_parts_udf("html").alias("g"))
     fields = F.transform(F.col("g.headers"), lambda h: header_field(h))
     positions = {}
     for default, name in enumerate(GRID_FIELDS):
         hits = F.filter(F.transform(fields, lambda f, i: F.when(f == name, i)), lambda x: x.isNotNull())
         positions[name] = F.coalesce(F.array_max(hits), F.lit(default)).cast("int")
-    return parsed.select("url", "fetched_at", "chart_date",
+    return parsed.select("url", "fetched_at", "chart_date", *keep,
                          F.struct(*[positions[n].alias(n) for n in GRID_FIELDS]).alias("pos"),
                          F.coalesce(F.col("g.rows"), F.array()).alias("rows"))
 
@@ -468,9 +468,9 @@ def grid_header_map(parsed_grid: DataFrame) -> DataFrame:
         "url", "fetched_at", "m.field", "m.position")
 
 
-def grid_rows(parsed_grid: DataFrame) -> DataFrame:
+def grid_rows(parsed_grid: DataFrame, keep=()) -> DataFrame:
     """Typed rows of each page's first grid; short rows and non-numeric ranks drop."""
-    rows = parsed_grid.select("url", "fetched_at", "chart_date", "pos", F.posexplode("rows").alias("i", "cells"))
+    rows = parsed_grid.select("url", "fetched_at", "chart_date", *keep, "pos", F.posexplode("rows").alias("i", "cells"))
     rows = rows.where(F.size("cells") >= 9)
 
     def cell(name):
@@ -483,7 +483,7 @@ def grid_rows(parsed_grid: DataFrame) -> DataFrame:
     title_cell = cell("title")
     title = T.blank_to_null(F.coalesce(title_cell["strong"], title_cell["text"]))
     out = rows.select(
-        "url", "fetched_at", "chart_date", (F.col("i") + 1).cast("int").alias("row_pos"),
+        "url", "fetched_at", "chart_date", *keep, (F.col("i") + 1).cast("int").alias("row_pos"),
         F.when(rank_txt.rlike("^[+-]?[0-9]+$"), rank_txt.try_cast("long")).alias("rank"),
         title.alias("title"),
         T.day_month_year_to_iso(cell("release_date")["text"]).alias("release_date"),

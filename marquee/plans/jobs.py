@@ -22,6 +22,7 @@ from marquee.operators import calendar as CA
 from marquee.operators import catalog as CT
 from marquee.operators import chart as CH
 from marquee.operators import contracts as C
+from marquee.operators import history as H
 from marquee.operators import pages as P
 from marquee.operators import sunday as SU
 from marquee.operators import warehouse as W
@@ -141,6 +142,24 @@ def rebuild_sundays(web_pages: DataFrame, fact: DataFrame, dim_film: DataFrame,
     return rows
 
 
+def backfill_chart_history(web_pages: DataFrame, grid_pages: DataFrame, fallback_log: DataFrame, chart_path: str,
+                           ledger_path: str, open_sundays_path: str) -> DataFrame:
+    """Write the chart of all saved pages, the next fallback ledger and the Sundays that stay open.
+
+    The chart replaces the earlier one. Contract violations are reported and returned, and stop nothing.
+    """
+    chart, open_sundays = H.chart_history(web_pages, grid_pages)
+    CH.ordered_chart(chart).write.mode("overwrite").parquet(chart_path)
+    written = chart.sparkSession.read.parquet(chart_path)
+    report = C.violation_report(written.drop("rebuilt").withColumn("file_name", F.lit(None).cast("string"))
+                                .withColumn("line_no", F.lit(None).cast("long")), C.RAW_CHART)
+    C.enforce(report, "warn")
+    served = written.where(F.col("source") == P.GRID_SOURCE_NAME).select("date")
+    W.fallback_ledger(fallback_log, served).write.mode("overwrite").parquet(ledger_path)
+    open_sundays.orderBy("sunday").write.mode("overwrite").parquet(open_sundays_path)
+    return report
+
+
 # --- warehouse ------------------------------------------------------------------------
 
 def seed_dimensions(spark: SparkSession, fact: DataFrame, dim_source: DataFrame | None, dim_genre: DataFrame,

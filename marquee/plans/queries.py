@@ -21,6 +21,7 @@ from marquee.operators import chart as CH
 from marquee.operators import contracts as C
 from marquee.operators import facts as FA
 from marquee.operators import film_identity as FI
+from marquee.operators import history as H
 from marquee.operators import marts as MA
 from marquee.operators import matching as M
 from marquee.operators import pages as P
@@ -291,6 +292,12 @@ def build_film_metadata(spark, folder):
     return CT.build_film_metadata(t.chart_csv, t.catalog_search)
 
 
+def review_catalog_matches(spark, folder):
+    """Whether each current film carries the catalog entry that fits its title best."""
+    t = _t(spark, folder)
+    return CT.review_catalog_matches(t.dim_film, t.catalog_search)
+
+
 def contract_unique_check(spark, folder):
     t = _t(spark, folder)
     return C.unique_repeats(CT.build_film_metadata(t.chart_csv, t.catalog_search), "tmdb_id")
@@ -522,6 +529,12 @@ def rebuild_sundays(spark, folder):
     return CH.ordered_chart(rows)
 
 
+def backfill_chart_history(spark, folder):
+    """The complete daily chart from saved pages alone, missing Sundays rebuilt."""
+    t = _t(spark, folder)
+    return H.chart_history(t.web_pages, t.grid_pages)[0]
+
+
 # --- streams -----------------------------------------------------------------------------
 
 def stream_chart_kpis(spark, folder):
