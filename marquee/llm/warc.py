@@ -128,12 +128,14 @@ def _parse(record: bytes) -> dict:
 
 
 def read_records(index: DataFrame, with_html: bool = True, max_gap: int = 1 << 16,
-                 max_read: int = 1 << 23) -> DataFrame:
+                 max_read: int = 1 << 23, bytes_per_task: int = 1 << 24) -> DataFrame:
     """Read the records of any rows of an index.
 
     The rows are sorted by file and offset. Records less than ``max_gap``
-    bytes apart are read together, up to ``max_read`` bytes at once. ``html``
-    is null for revisits; ``refers_to`` names the page that holds theirs.
+    bytes apart are read together, up to ``max_read`` bytes at once. The index
+    is small beside the records, so the number of tasks follows the size of the
+    records, about ``bytes_per_task`` each. ``html`` is null for revisits;
+    ``refers_to`` names the page that holds theirs.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, source = None, None
@@ -162,7 +164,8 @@ def read_records(index: DataFrame, with_html: bool = True, max_gap: int = 1 << 1
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64()), *[("html", pa.string())] * with_html])
     columns = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return (index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // bytes_per_task
+    return (index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(read, columns + ", html string" * with_html))
 
 
