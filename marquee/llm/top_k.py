@@ -1,7 +1,7 @@
 """Exact search for the vectors with the largest inner product.
 
 A Voronoi join: every vector belongs to the cell of its nearest pivot, and the
-queries of a cell form groups of limited size. A few numbers per cell (its
+queries of neighbouring cells form groups of limited size. A few numbers per cell (its
 radius and its smallest distances) bound from below what the k-th best score
 of a group must be, and from above what a vector can reach in it. A vector is
 sent only to groups where it may enter the result, and each group is solved
@@ -78,10 +78,20 @@ def _in_cells(points: DataFrame, pivots: np.ndarray) -> DataFrame:
     return points.mapInPandas(assign, "id long, vector binary, is_query boolean, cell int, distance double")
 
 
+def _neighbours_in_a_row(pivots: np.ndarray) -> np.ndarray:
+    """Order of the cells in which each is followed by the nearest one left."""
+    left, order = set(range(len(pivots))), []
+    while left:
+        distance = ((pivots - pivots[order[-1] if order else 0]) ** 2).sum(1)
+        order.append(min(left, key=lambda cell: (distance[cell], cell)))
+        left.remove(order[-1])
+    return np.array(order, np.int64)
+
+
 def _least_distances(pivots: np.ndarray, groups: pd.DataFrame, near: pd.DataFrame, k: int) -> np.ndarray:
-    """Distance from which a vector of each cell (column) can matter to each group (row).
+    """Distance from which a vector of each cell (column) can matter to the queries of each cell (row).
 
-    With p and q the pivots of group and cell, a and b the distances of query
+    With p and q the pivots of queries and vector, a and b the distances of query
     and vector to them, the score lies within |p| b + |q| a + a b of p . q.
     """
     product = pivots @ pivots.T
@@ -146,15 +156,21 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, vector: str = "embe
             .select("cell", "distance").toPandas())
     held = (placed.where("is_query").groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n"))
             .toPandas().set_index("cell").reindex(range(len(pivots)), fill_value=0))
-    parts = -(-held["n"].to_numpy(np.int64) // group_size)
-    first = np.cumsum(parts) - parts
-    least = _least_distances(pivots, held.reset_index().loc[np.repeat(np.arange(len(parts)), parts)], near, k)
+    # The queries stand in a row, cell by cell, and every group_size of them form a group.
+    n, order = held["n"].to_numpy(np.int64), _neighbours_in_a_row(pivots)
+    first = np.zeros(len(n), np.int64)
+    first[order] = np.cumsum(n[order]) - n[order]
+    by_cell = _least_distances(pivots, held.reset_index(), near, k)
+    least = np.full((-(-int(n.sum()) // group_size), len(n)), np.inf)
+    for cell in np.flatnonzero(n):
+        groups = slice(first[cell] // group_size, (first[cell] + n[cell] - 1) // group_size + 1)
+        least[groups] = np.minimum(least[groups], by_cell[cell])
     blocks = max(1, -(-placed.count() // block_size))
 
     def group_queries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             cell = frame["cell"].to_numpy()
-            yield frame[["id", "vector"]].assign(group=first[cell] + frame["id"].to_numpy() // 7919 % parts[cell])
+            yield frame[["id", "vector"]].assign(group=(first[cell] + frame["id"].to_numpy() // 7919 % n[cell]) // group_size)
 
     def copy_to_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
