@@ -21,10 +21,12 @@ from marquee.operators import chart as CH
 from marquee.operators import contracts as C
 from marquee.operators import facts as FA
 from marquee.operators import film_identity as FI
+from marquee.operators import forecast as FO
 from marquee.operators import history as H
 from marquee.operators import marts as MA
 from marquee.operators import matching as M
 from marquee.operators import pages as P
+from marquee.operators import restatement as RS
 from marquee.operators import revisions as R
 from marquee.operators import sunday as SU
 from marquee.operators import warehouse as W
@@ -126,6 +128,20 @@ def chart_revision_history(spark, folder):
     return R.chart_history(_cast(_t(spark, folder)))
 
 
+def restate_stored_facts(spark, folder):
+    """Facts that the current chart inserts, updates or deletes, as a plain load ignores corrected files."""
+    t = _t(spark, folder)
+    cast = _cast(t)
+    lines = RS.chart_lines(R.current_chart(cast), W.resolve_film_keys(cast, t.dim_film), t.dim_film)
+    return RS.restated_facts(lines, t.fact_box_office_daily, t.dim_film).drop("created_at")
+
+
+def forecast_film_gross(spark, folder, split: dt.date = FO.SPLIT):
+    """Gross of each film and day from ``split`` on, as it was to be expected a week before."""
+    t = _t(spark, folder)
+    return FO.forecast_film_gross(FA.preferred_source_rows(t.fact_box_office_daily, t.dim_film), split)
+
+
 def contract_structure_checks(spark, folder):
     return C.structure_checks(_t(spark, folder).chart_csv, C.RAW_CHART)
 

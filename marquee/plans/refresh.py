@@ -22,7 +22,9 @@ from marquee.operators import catalog as CT
 from marquee.operators import chart as CH
 from marquee.operators import facts as FA
 from marquee.operators import film_identity as FI
+from marquee.operators import forecast as FO
 from marquee.operators import pages as P
+from marquee.operators import restatement as RS
 from marquee.operators import revisions as R
 from marquee.operators import warehouse as W
 from marquee.sources.tables import Tables
@@ -125,13 +127,18 @@ class RunLog:
                                           "run string, offered long, inserted long, updated long, dropped long")
 
 
-def load_facts(warehouse: Warehouse, cast: DataFrame, run: RunLog, at: dt.datetime) -> DataFrame:
-    """Load a chart: new films first, then the facts whose key is new. Returns each chart row's outcome."""
+def film_keys(warehouse: Warehouse, cast: DataFrame, run: RunLog, at: dt.datetime) -> DataFrame:
+    """Film key of every chart title; films that the warehouse lacks are added to it first."""
     films = warehouse.read("dim_film")
     resolved = run.saved("titles", lambda: W.resolve_existing(cast, films))
     registered = run.saved("registered", lambda: W.register_new_films(cast, films, resolved=resolved))
     run.once("films", lambda: warehouse.append("dim_film", warehouse.missing("dim_film", W.new_film_rows(registered, at))))
-    keys = W.resolve_film_keys(cast, films, registered, resolved)
+    return W.resolve_film_keys(cast, films, registered, resolved)
+
+
+def load_facts(warehouse: Warehouse, cast: DataFrame, run: RunLog, at: dt.datetime) -> DataFrame:
+    """Load a chart: new films first, then the facts whose key is new. Returns each chart row's outcome."""
+    keys = film_keys(warehouse, cast, run, at)
     rows = run.saved("load", lambda: W.load_outcomes(cast, keys, warehouse.read(FACTS)))
     new = rows.where("outcome = 'inserted'").withColumn("created_at", F.lit(at))
     run.once("facts", lambda: warehouse.change_facts(new))
@@ -239,6 +246,25 @@ def publish_chart(chart_csv: DataFrame, chart_path: str, quarantine_path: str) -
     return chart_csv.sparkSession.read.parquet(chart_path)
 
 
+def restate_facts(warehouse: Warehouse, chart_csv: DataFrame, folder: str, at: dt.datetime) -> DataFrame:
+    """Replace the stored facts of every day and source that the current chart states.
+
+    Months without a change are left alone. After a stop, a call with the same
+    ``folder`` and time goes on. That folder then holds the changes
+    (``restated``) and the chart rows left out because their film has another
+    row that day (``left-out``). Returns the changes.
+    """
+    run, cast = RunLog(warehouse.spark, folder), CH.cast_chart(chart_csv)
+    keys = film_keys(warehouse, cast, run, at)
+    films = warehouse.read("dim_film")
+    lines = run.saved("lines", lambda: RS.chart_lines(R.current_chart(cast), keys, films))
+    run.saved("left-out", lambda: RS.left_out(lines))
+    changes = run.saved("restated", lambda: RS.restated_facts(lines, warehouse.read(FACTS), films))
+    written = changes.where("action != 'delete'").withColumn("created_at", F.coalesce("created_at", F.lit(at)))
+    run.once("facts", lambda: warehouse.change_facts(written, removed=changes.where("action = 'delete'")))
+    return changes
+
+
 def merge_duplicate_films(warehouse: Warehouse, catalog_search: DataFrame, closed_on: dt.date, report_path: str) -> DataFrame:
     """Unite films registered twice. The report at ``report_path`` has all duplicates, also those left apart."""
     films, facts = warehouse.read("dim_film"), warehouse.read(FACTS)
@@ -265,6 +291,11 @@ def _move(warehouse: Warehouse, moves: DataFrame) -> None:
     warehouse.change_facts(moves.drop("film_key").withColumnRenamed("new_film_key", "film_key"), removed=moves)
 
 
+def publish_forecast(warehouse: Warehouse, path: str) -> None:
+    """Write next week's forecasts of the films in cinemas over the earlier ones."""
+    FO.next_week(FA.preferred_source_rows(warehouse.read(FACTS), warehouse.read("dim_film"))).write.mode("overwrite").parquet(path)
+
+
 def publish_mart(mart: DataFrame, path: str) -> None:
     """Write the daily film mart by month, sorted by day, over the earlier one.
 
