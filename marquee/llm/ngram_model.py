@@ -7,8 +7,9 @@ of the word before it. The weights are normalised exactly: after every word,
 the probabilities of all known words and of one unknown word add up to 1.
 
 Every word and every pair of the training text is in the model. Their values
-stay in distributed tables and are joined with the words and pairs of the
-documents. What makes up a fixed share of all tokens is also sent to every task
+stay in a distributed table, dealt by hash into groups of a few million at
+most; what a document needs from a group travels there as one packed row, and
+its sums come back. What makes up a fixed share of all tokens is also sent to every task
 and looked up there, which gives the same result without the join; the share
 bounds how much that can be, whatever the size of the corpus.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,8 @@ from marquee.llm.text_arrays import Words, in_chunks, mix, text_bytes
 _END = np.uint64(0x5DEECE66D)  # the end of a document, also the word before its first
 _DISCOUNTED = 5  # Good-Turing applies to counts up to here
 _CHUNK = 1 << 24
-# Instead of the second word of a pair: the row is about the first word alone, or about a whole document.
-_ALONE, _DOCUMENT = 1 << 62, (1 << 62) + 1
+_GROUP = 1 << 21  # training tokens for each group of the rarer words and pairs
+_ALONE = 1 << 62  # instead of the second word of a pair: the value is about the first word alone
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,13 +65,14 @@ def discounts(count_of_counts: dict[int, int]) -> list[float]:
 class BackoffModel:
     """What each known word and pair adds to the score of a text of unknown words.
 
-    ``rare`` holds (key, n, gain) of the rarer words and pairs, with ``n`` 0 for
-    pairs. The arrays hold the frequent ones: ``words`` and ``pairs`` are sorted,
+    ``rare`` holds the rarer words and pairs in ``groups`` groups: packed arrays
+    of keys, of counts (0 for pairs) and of gains. The arrays hold the frequent ones: ``words`` and ``pairs`` are sorted,
     and a pair is ``first * len(words) + second``, by place in ``words``. The
     other arrays end with a 0 for whatever is not frequent.
     """
 
     rare: DataFrame
+    groups: int
     tokens: int
     vocabulary: int
     unknown: float
@@ -95,11 +98,53 @@ def _word_ids(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.where(place >= 0, place, ~(distinct >> np.uint64(1)).view(np.int64))[back]
 
 
-def _key(first: str, second: str, frequent: int) -> Column:
-    """One number for a pair: small and exact for two frequent words, otherwise a negative hash."""
-    both = (F.col(first) >= 0) & F.col(second).between(0, frequent - 1)
-    return F.when(both, F.col(first) * frequent + F.col(second)).otherwise(
-        F.xxhash64(first, second).bitwiseOR(F.lit(-1 << 63)))
+def _keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One hash for each pair of word ids."""
+    return mix(mix(first.view(np.uint64)) + second.view(np.uint64))
+
+
+def _by_group(keys: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that has keys, and their places in ascending order."""
+    group = (keys % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    for places in np.split(order, starts[1:]) if len(keys) else ():
+        yield int(group[places[0]]), places
+
+
+def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    """Rows of a group number and arrays, each array as its bytes."""
+    columns = list(zip(*rows)) or [()] * len(names)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[0], pa.int64()), *[pa.array([x.tobytes() for x in c], pa.binary()) for c in columns[1:]]], names)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+_VALUES, _QUESTIONS = ["group", "keys", "counts", "gains"], ["group", "ids", "starts", "keys", "sums"]
+_SUMS = "id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Sums per document over the words and pairs of one group; sums that a row brings along are passed on."""
+    keys = _unpacked(known["keys"], np.uint64)
+    order = np.argsort(keys)
+    keys, counts, gains = keys[order], *[np.append(_unpacked(known[name], kind)[order], kind(0))
+                                         for name, kind in (("counts", np.int64), ("gains", np.float64))]
+    ids, sums = [np.zeros(0, np.int64)], [np.zeros((4, 0))]
+    for row in asked.to_pylist():
+        ids.append(np.frombuffer(row["ids"], np.int64))
+        sums.append(np.frombuffer(row["sums"]).reshape(4, -1))
+        if row["keys"]:
+            place = _places(keys, np.frombuffer(row["keys"], np.uint64))
+            n, starts = counts[place], np.frombuffer(row["starts"], np.int32)
+            each = (np.zeros(len(n)), n > 0, np.log10(2 * n + 1), gains[place])
+            sums[-1] = np.stack([np.add.reduceat(x.astype(float), starts) for x in each])
+    tokens, seen, base, score = np.concatenate(sums, axis=1)
+    return pa.table([np.concatenate(ids), tokens.astype(np.int64), seen.astype(np.int64), base, score],
+                    names=[x.split()[0] for x in _SUMS.split(", ")])
 
 
 def _with_word(pairs: DataFrame, side: str, frequent: DataFrame, rare: DataFrame) -> DataFrame:
@@ -150,8 +195,7 @@ def train(docs: DataFrame, scratch: Scratch, text: str = "text", min_share: floa
         for batch in in_chunks(batches, "text", _CHUNK):
             second = _word_ids(shared.value, _tokens(text_bytes(batch.column("text")))[0])
             first = np.roll(second, 1)
-            both = mix(mix(first.view(np.uint64)) + second.view(np.uint64))
-            _, at, n = np.unique(both, return_index=True, return_counts=True)
+            _, at, n = np.unique(_keys(first, second), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(first[at]), pa.array(second[at]), pa.array(n)], ["first", "second", "n"])
 
     numbered = counts.select("word", "n", own.alias("own")).mapInArrow(number, "word long, n long, own double")
@@ -181,11 +225,25 @@ def train(docs: DataFrame, scratch: Scratch, text: str = "text", min_share: floa
     pair_table = pair_gains(held.where(often)).select(
         (F.col("first") * len(words) + F.col("second")).alias("pair"), "gain").toPandas().sort_values("pair")
     alone = rare.select(F.col("word").alias("first"), F.lit(_ALONE).alias("second"), "n", word_gain)
-    values = alone.unionByName(pair_gains(held.where(~often)).withColumn("n", F.lit(0).cast("long"))).select(
-        _key("first", "second", len(words)).alias("key"), "n", "gain")
-    values = scratch.save(values, "gains")
+    values = alone.unionByName(pair_gains(held.where(~often)).withColumn("n", F.lit(0).cast("long")))
+    groups = total // _GROUP + 1
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+                size += batch.num_rows
+            if waiting and (batch is None or size >= _GROUP):
+                first, second, n, gain = (np.concatenate([x.column(i).to_numpy() for x in waiting]) for i in range(4))
+                keys = _keys(first, second)
+                yield _packed([(g, keys[at], n[at], gain[at]) for g, at in _by_group(keys, groups)], _VALUES)
+                waiting, size = [], 0
+
+    values = scratch.save(values.select("first", "second", "n", "gain").mapInArrow(
+        pack, "group long, keys binary, counts binary, gains binary"), "gains")
     scratch.release("pairs", "frequent-weights", "rare-weights")
-    return BackoffModel(values, total, vocabulary, unknown, words, np.append(word_table["n"].to_numpy(np.int64), 0),
+    return BackoffModel(values, groups, total, vocabulary, unknown, words, np.append(word_table["n"].to_numpy(np.int64), 0),
                         np.append(word_table["gain"].to_numpy(float), 0), pair_table["pair"].to_numpy(np.int64),
                         np.append(pair_table["gain"].to_numpy(float), 0))
 
@@ -199,7 +257,6 @@ def score(docs: DataFrame, model: BackoffModel, text: str = "text", id_col: str
     """
     rare, local = model.rare, replace(model, rare=None)
     shared = docs.sparkSession.sparkContext.broadcast(local)
-    totals = pa.struct({"n": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -210,30 +267,27 @@ def score(docs: DataFrame, model: BackoffModel, text: str = "text", id_col: str
             before, often = np.roll(word, 1), word >= 0
             pair = _places(model.pairs, np.where(often & (before >= 0), before * len(model.words) + word, -1))
             place = np.where(often, word, -1)
-            total = lambda x: pa.array(np.add.reduceat(x, starts[:-1]))
-            ids = batch.column("id")
-            own = [pa.array(np.diff(starts)), total(often.astype(np.int64)),
-                   total(new_base + np.log10(2 * model.word_counts[place] + 1)),
-                   total(new_score + model.word_gains[place] + model.pair_gains[pair])]
-            yield pa.RecordBatch.from_arrays([ids, ids, pa.array(np.full(len(ids), _DOCUMENT)),
-                                              pa.StructArray.from_arrays(own, fields=list(totals))],
-                                             ["id", "first", "second", "own"])
+            ids = batch.column("id").to_numpy()
+            own = [np.diff(starts), often, new_base + np.log10(2 * model.word_counts[place] + 1),
+                   new_score + model.word_gains[place] + model.pair_gains[pair]]
+            own[1:] = [np.add.reduceat(x.astype(float), starts[:-1]) for x in own[1:]]
+            none = np.zeros(0)
+            rows = [(int(ids[0]) % model.groups, ids, none, none, np.stack(own).astype(float))]
             (new,), (apart,) = np.nonzero(~often), np.nonzero(pair < 0)
-            owner = np.searchsorted(starts, np.concatenate([new, apart]), "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(owner)), pa.array(np.concatenate([word[new], before[apart]])),
-                 pa.array(np.concatenate([np.full(len(new), _ALONE), word[apart]])), pa.nulls(len(owner), totals)],
-                ["id", "first", "second", "own"])
+            at = np.concatenate([new, apart])
+            order = np.argsort(at, kind="stable")
+            keys = np.concatenate([_keys(word[new], np.full(len(new), _ALONE)), _keys(before[apart], word[apart])])[order]
+            owner = np.searchsorted(starts, at[order], "right") - 1
+            for group, places in _by_group(keys, model.groups):
+                firsts = np.flatnonzero(np.diff(owner[places], prepend=-1))
+                rows.append((group, ids[owner[places[firsts]]], firsts.astype(np.int32), keys[places], none))
+            yield _packed(rows, _QUESTIONS)
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    parts = source.mapInArrow(add, "id long, first long, second long, "
-                                   "own struct<n: long, known: long, base: double, score: double>")
-    return (parts.select("id", _key("first", "second", len(local.words)).alias("key"), "own").join(rare.hint("shuffle_hash"), "key", "left")
-            .groupBy(F.col("id").alias(id_col)).agg(
-                F.sum("own.n").alias("n_tokens"),
-                F.sum(F.coalesce("own.known", (F.col("n") > 0).cast("long"))).alias("n_known"),
-                F.sum(F.coalesce("own.base", F.log10(2 * F.col("n") + 1))).alias("base_score"),
-                F.sum(F.coalesce("own.score", "gain")).alias("score")))
+    asked = source.mapInArrow(add, "group long, ids binary, starts binary, keys binary, sums binary")
+    sums = asked.groupBy("group").cogroup(rare.groupBy("group")).applyInArrow(_answer, _SUMS)
+    return sums.groupBy(F.col("id").alias(id_col)).agg(
+        *[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")])
 
 
 def score_documents(documents: DataFrame, min_share: float = 5e-7) -> DataFrame:

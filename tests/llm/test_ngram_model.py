@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from marquee.llm import ngram_model
 from marquee.llm.ngram_model import discounts, score_documents
 
 END = "</s>"
@@ -39,8 +40,9 @@ def directly(docs):
             for doc, t in tokens.items()}
 
 
-@pytest.mark.parametrize("min_share", [1e-9, 2e-3, 0.9])
-def test_equals_the_dictionaries_whatever_share_is_sent_to_tasks(spark, min_share):
+@pytest.mark.parametrize("min_share, group", [(1e-9, 1 << 21), (2e-3, 1 << 21), (0.9, 1 << 21), (2e-3, 300), (0.9, 7)])
+def test_equals_the_dictionaries_whatever_is_sent_to_tasks_or_grouped(spark, monkeypatch, min_share, group):
+    monkeypatch.setattr(ngram_model, "_GROUP", group)
     dice = random.Random(6)
     words = ["".join(dice.choices("abcDE", k=dice.randint(1, 5))) for _ in range(300)]
     weights = [1 / (i + 1) for i in range(300)]
