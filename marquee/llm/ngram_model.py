@@ -112,6 +112,17 @@ def _by_group(keys: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]
         yield int(group[places[0]]), places
 
 
+def _top_bytes(values: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` highest bytes of 64-bit numbers."""
+    return values.view(np.uint8).reshape(-1, 8)[:, 8 - width:]
+
+
+def _from_top_bytes(data: bytes, width: int, kind: type) -> np.ndarray:
+    values = np.zeros((len(data) // width, 8), np.uint8)
+    values[:, 8 - width:] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return values.view(kind).ravel()
+
+
 def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     """Rows of a group number and arrays, each array as its bytes."""
     columns = list(zip(*rows)) or [()] * len(names)
@@ -119,26 +130,25 @@ def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
         [pa.array(columns[0], pa.int64()), *[pa.array([x.tobytes() for x in c], pa.binary()) for c in columns[1:]]], names)
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
+# Within a group 6 bytes tell keys apart. Gains lie within 128 of 0 and take 5 bytes, right to 1e-9.
+_KEY_BYTES, _GAIN_BYTES, _GAIN_UNIT = 6, 5, 2.0 ** 56
 _VALUES, _QUESTIONS = ["group", "keys", "counts", "gains"], ["group", "ids", "starts", "keys", "sums"]
 _SUMS = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
     """Sums per document over the words and pairs of one group; sums that a row brings along are passed on."""
-    keys = _unpacked(known["keys"], np.uint64)
+    keys, counts, gains = (b"".join(known[name].to_pylist()) for name in _VALUES[1:])
+    keys = _from_top_bytes(keys, _KEY_BYTES, np.uint64)
     order = np.argsort(keys)
-    keys, counts, gains = keys[order], *[np.append(_unpacked(known[name], kind)[order], kind(0))
-                                         for name, kind in (("counts", np.int64), ("gains", np.float64))]
+    keys, counts = keys[order], np.append(np.frombuffer(counts, np.int64)[order], 0)
+    gains = np.append(_from_top_bytes(gains, _GAIN_BYTES, np.int64)[order] / _GAIN_UNIT, 0)
     ids, sums = [np.zeros(0, np.int64)], [np.zeros((4, 0))]
     for row in asked.to_pylist():
         ids.append(np.frombuffer(row["ids"], np.int64))
         sums.append(np.frombuffer(row["sums"]).reshape(4, -1))
         if row["keys"]:
-            place = _places(keys, np.frombuffer(row["keys"], np.uint64))
+            place = _places(keys, _from_top_bytes(row["keys"], _KEY_BYTES, np.uint64))
             n, starts = counts[place], np.frombuffer(row["starts"], np.int32)
             each = (np.zeros(len(n)), n > 0, np.log10(2 * n + 1), gains[place])
             sums[-1] = np.stack([np.add.reduceat(x.astype(float), starts) for x in each])
@@ -237,7 +247,8 @@ def train(docs: DataFrame, scratch: Scratch, text: str = "text", min_share: floa
             if waiting and (batch is None or size >= _GROUP):
                 first, second, n, gain = (np.concatenate([x.column(i).to_numpy() for x in waiting]) for i in range(4))
                 keys = _keys(first, second)
-                yield _packed([(g, keys[at], n[at], gain[at]) for g, at in _by_group(keys, groups)], _VALUES)
+                short, gain = _top_bytes(keys, _KEY_BYTES), _top_bytes(np.rint(gain * _GAIN_UNIT).astype(np.int64), _GAIN_BYTES)
+                yield _packed([(g, short[at], n[at], gain[at]) for g, at in _by_group(keys, groups)], _VALUES)
                 waiting, size = [], 0
 
     values = scratch.save(values.select("first", "second", "n", "gain").mapInArrow(
@@ -278,9 +289,10 @@ def score(docs: DataFrame, model: BackoffModel, text: str = "text", id_col: str
             order = np.argsort(at, kind="stable")
             keys = np.concatenate([_keys(word[new], np.full(len(new), _ALONE)), _keys(before[apart], word[apart])])[order]
             owner = np.searchsorted(starts, at[order], "right") - 1
+            short = _top_bytes(keys, _KEY_BYTES)
             for group, places in _by_group(keys, model.groups):
                 firsts = np.flatnonzero(np.diff(owner[places], prepend=-1))
-                rows.append((group, ids[owner[places[firsts]]], firsts.astype(np.int32), keys[places], none))
+                rows.append((group, ids[owner[places[firsts]]], firsts.astype(np.int32), short[places], none))
             yield _packed(rows, _QUESTIONS)
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
