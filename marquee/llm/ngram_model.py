@@ -124,36 +124,43 @@ def _from_top_bytes(data: bytes, width: int, kind: type) -> np.ndarray:
 
 
 def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    """Rows of a group number and arrays, each array as its bytes."""
-    columns = list(zip(*rows)) or [()] * len(names)
+    """Rows of numbers and arrays, each array as its bytes."""
     return pa.RecordBatch.from_arrays(
-        [pa.array(columns[0], pa.int64()), *[pa.array([x.tobytes() for x in c], pa.binary()) for c in columns[1:]]], names)
+        [pa.array([r[i] if name in ("group", "chunk") else r[i].tobytes() for r in rows],
+                  pa.int64() if name in ("group", "chunk") else pa.binary()) for i, name in enumerate(names)], names)
 
 
 # Within a group 6 bytes tell keys apart. Gains lie within 128 of 0 and take 5 bytes, right to 1e-9.
 _KEY_BYTES, _GAIN_BYTES, _GAIN_UNIT = 6, 5, 2.0 ** 56
-_VALUES, _QUESTIONS = ["group", "keys", "counts", "gains"], ["group", "ids", "starts", "keys", "sums"]
+_VALUES, _QUESTIONS = ["group", "keys", "counts", "gains"], ["group", "chunk", "ids", "starts", "keys", "sums"]
 _SUMS = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def _answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-    """Sums per document over the words and pairs of one group; sums that a row brings along are passed on."""
+    """For each chunk of documents, sums over the words and pairs of one group; sums that a row brings along are passed on."""
     keys, counts, gains = (b"".join(known[name].to_pylist()) for name in _VALUES[1:])
     keys = _from_top_bytes(keys, _KEY_BYTES, np.uint64)
     order = np.argsort(keys)
     keys, counts = keys[order], np.append(np.frombuffer(counts, np.int64)[order], 0)
     gains = np.append(_from_top_bytes(gains, _GAIN_BYTES, np.int64)[order] / _GAIN_UNIT, 0)
-    ids, sums = [np.zeros(0, np.int64)], [np.zeros((4, 0))]
+    answers = []
     for row in asked.to_pylist():
-        ids.append(np.frombuffer(row["ids"], np.int64))
-        sums.append(np.frombuffer(row["sums"]).reshape(4, -1))
+        sums = np.frombuffer(row["sums"])
         if row["keys"]:
             place = _places(keys, _from_top_bytes(row["keys"], _KEY_BYTES, np.uint64))
             n, starts = counts[place], np.frombuffer(row["starts"], np.int32)
             each = (np.zeros(len(n)), n > 0, np.log10(2 * n + 1), gains[place])
-            sums[-1] = np.stack([np.add.reduceat(x.astype(float), starts) for x in each])
-    tokens, seen, base, score = np.concatenate(sums, axis=1)
-    return pa.table([np.concatenate(ids), tokens.astype(np.int64), seen.astype(np.int64), base, score],
+            sums = np.stack([np.add.reduceat(x.astype(float), starts) for x in each])
+        answers.append((row["chunk"], np.frombuffer(row["ids"], np.int64), sums))
+    return pa.Table.from_batches([_packed(answers, ["chunk", "ids", "sums"])])
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    """Totals per document from all answers to one chunk."""
+    ids, back = np.unique(np.frombuffer(b"".join(answers["ids"].to_pylist()), np.int64), return_inverse=True)
+    sums = np.concatenate([np.frombuffer(x).reshape(4, -1) for x in answers["sums"].to_pylist()], axis=1)
+    tokens, seen, base, score = (np.bincount(back, x) for x in sums)
+    return pa.table([ids, tokens.astype(np.int64), seen.astype(np.int64), base, score],
                     names=[x.split()[0] for x in _SUMS.split(", ")])
 
 
@@ -283,7 +290,8 @@ def score(docs: DataFrame, model: BackoffModel, text: str = "text", id_col: str
                    new_score + model.word_gains[place] + model.pair_gains[pair]]
             own[1:] = [np.add.reduceat(x.astype(float), starts[:-1]) for x in own[1:]]
             none = np.zeros(0)
-            rows = [(int(ids[0]) % model.groups, ids, none, none, np.stack(own).astype(float))]
+            chunk = int(ids[0])
+            rows = [(chunk % model.groups, chunk, ids, none, none, np.stack(own).astype(float))]
             (new,), (apart,) = np.nonzero(~often), np.nonzero(pair < 0)
             at = np.concatenate([new, apart])
             order = np.argsort(at, kind="stable")
@@ -292,14 +300,13 @@ def score(docs: DataFrame, model: BackoffModel, text: str = "text", id_col: str
             short = _top_bytes(keys, _KEY_BYTES)
             for group, places in _by_group(keys, model.groups):
                 firsts = np.flatnonzero(np.diff(owner[places], prepend=-1))
-                rows.append((group, ids[owner[places[firsts]]], firsts.astype(np.int32), short[places], none))
+                rows.append((group, chunk, ids[owner[places[firsts]]], firsts.astype(np.int32), short[places], none))
             yield _packed(rows, _QUESTIONS)
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    asked = source.mapInArrow(add, "group long, ids binary, starts binary, keys binary, sums binary")
-    sums = asked.groupBy("group").cogroup(rare.groupBy("group")).applyInArrow(_answer, _SUMS)
-    return sums.groupBy(F.col("id").alias(id_col)).agg(
-        *[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")])
+    asked = source.mapInArrow(add, "group long, chunk long, ids binary, starts binary, keys binary, sums binary")
+    answers = asked.groupBy("group").cogroup(rare.groupBy("group")).applyInArrow(_answer, "chunk long, ids binary, sums binary")
+    return answers.groupBy("chunk").applyInArrow(_add_up, _SUMS).withColumnRenamed("id", id_col)
 
 
 def score_documents(documents: DataFrame, min_share: float = 5e-7) -> DataFrame:
