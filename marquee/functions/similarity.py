@@ -6,16 +6,20 @@
   title scores 0; a non-empty I with A or B empty scores 100; otherwise the
   best of r(I, I+A), r(I, I+B) and r(I+A, I+B) on space-joined text, where
   r = 200 * LCS / (len1 + len2) and LCS is the longest common subsequence.
+* ``similar_forms``: the pairs of two lists that reach a least token-set score.
 * ``gestalt_ratio``: Ratcliff-Obershelp similarity 2M/T of the standard
   library's sequence matcher.
 
-Only candidate pairs produced by Spark joins reach these functions.
+Only the groups of titles and pairs produced by Spark reach these functions.
 """
 
 from __future__ import annotations
 
 import difflib
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
@@ -61,6 +65,48 @@ def token_set_score(x, y) -> float:
     return max(_ratio(i_txt, ix), _ratio(i_txt, iy), _ratio(ix, iy))
 
 
+def _overlap(left: list[dict], right: list[dict], most: int) -> np.ndarray:
+    """Sum of the smaller counts of all shared items, at most ``most``, for each pair of two lists of counts."""
+    found = defaultdict(lambda: ([], [], [], []))
+    for side, counts in ((0, left), (2, right)):
+        for i, items in enumerate(counts):
+            for item, n in items.items():
+                found[item][side].append(i)
+                found[item][side + 1].append(n)
+    kind = np.min_scalar_type(-most - 1)
+    out = np.zeros((len(left), len(right)), kind)
+    for i, a, j, b in found.values():
+        if 2 * len(i) > len(left) and 2 * len(j) > len(right):  # whole rows are faster than picked cells
+            x, y = np.zeros(len(left), kind), np.zeros(len(right), kind)
+            x[i], y[j] = a, b
+            out += np.minimum.outer(x, y)
+        elif i and j:
+            out[np.ix_(i, j)] += np.minimum.outer(np.array(a, kind), np.array(b, kind))
+    return out
+
+
+def similar_forms(left: list[str], right: list[str], least: float, block: int = 1000) -> Iterator[tuple[str, str, float]]:
+    """Pairs that reach the token-set score ``least`` (above 0), with their score.
+
+    The texts must be lower-cased distinct tokens, sorted and joined by spaces.
+    Then the shared tokens I start both I+A and I+B, so their ratios follow from
+    lengths alone. The ratio of I+A and I+B is only worked out for pairs whose
+    shared characters, in any order, are enough for it.
+    """
+    for x in (left[i:i + block] for i in range(0, len(left), block)):
+        for y in (right[j:j + block] for j in range(0, len(right), block)):
+            n, m = (np.array([len(t) for t in side]) for side in (x, y))
+            most = int(max(n.max(), m.max()))
+            words = [[{w: len(w) + 1 for w in t.split()} for t in side] for side in (x, y)]
+            shared = np.maximum(_overlap(*words, most + 1).astype(int) - 1, 0)
+            score = 200.0 * shared / np.maximum(shared + np.minimum.outer(n, m), 1)
+            bound = 200.0 * _overlap([Counter(t) for t in x], [Counter(t) for t in y], most) / np.maximum(np.add.outer(n, m), 1)
+            for i, j in zip(*np.nonzero((bound >= least) & (bound > score))):
+                score[i, j] = token_set_score(x[i], y[j])
+            for i, j in zip(*np.nonzero(score >= least)):
+                yield x[i], y[j], float(score[i, j])
+
+
 def gestalt_ratio(a, b) -> float:
     """2M/T with M from longest-block-first matching of ``a`` against ``b``."""
     if a is None or b is None:

@@ -1,111 +1,74 @@
-"""Title matching: exact lookups and blocked token-set similarity joins.
-
-The token-set score (see ``marquee.functions.similarity``) is expensive and
-has no natural join key, so candidate pairs come from an exact prefix-filter
-blocking, then only those pairs are scored.
-
-Why the blocking loses no pair that reaches the least score, here 85. Write a title as its set of
-lower-cased tokens, with weight ``len(token) + 1`` per token, and as the text
-of its sorted tokens joined by spaces (length ``n``). For two titles x and y
-with shared tokens I the score is the best of three ratios:
-
-* r(I, I+A) >= 85 needs ``len(I) >= 85/115 * len(x)``, so the shared tokens
-  carry at least 85/115 of x's weight and must meet every rarest-first prefix
-  of x's tokens holding more than 30/115 of it. The same holds for y with
-  r(I, I+B), and token subsets (score 100) are the case I = x or I = y.
-  Blocking: x's token prefix against all of y's tokens, and the reverse.
-* r(I+A, I+B) >= 85 needs a common subsequence of at least 85/115 of either
-  text's length; a common subsequence is bounded by the shared character
-  multiset, so the two character multisets (each character numbered by its
-  occurrence) share at least ``ceil(85 n / 115)`` elements and therefore meet
-  in their rarest-first prefixes of ``n - ceil(85 n / 115) + 1`` elements.
-
-Rarity is the number of distinct titles holding a token or character
-occurrence. Prefixes are per title, so common tokens rarely enter them.
+"""Title matching: exact lookups and token-set similarity joins.
+
+The token-set score (see ``marquee.functions.similarity``) has no natural join
+key: titles can reach it by one common word or by letters alone. So every title
+meets every other, but cheaply. Titles are first reduced to their form, the
+lower-cased distinct tokens in order, as titles of equal form have equal scores.
+The forms of either side are dealt into blocks, each pair of blocks is one group
+of a shuffle, and a group compares its pairs with array arithmetic. Memory
+depends on the size of a block only; the pairs are spread over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.similarity import token_set_score_udf
+from marquee.functions.similarity import similar_forms
 
 MIN_SCORE = 85.0
+BLOCKS = 8  # a side; their pairs are the tasks
+
+
+def title_form(title: Column) -> Column:
+    """Distinct lower-cased tokens in order, joined by spaces; empty without a token."""
+    tokens = F.split(F.lower(title), r"(?U)[\s\x1C-\x1F]+")
+    return F.array_join(F.array_sort(F.array_distinct(F.filter(tokens, lambda t: t != ""))), " ")
 
 
-def _tokens(df: DataFrame, key: str) -> DataFrame:
-    toks = F.array_distinct(F.filter(F.split(F.lower(F.col(key)), r"(?U)\s+"), lambda t: t != ""))
-    return df.select(key, toks.alias("_toks"))
-
-
-def _signatures(titles: DataFrame, key: str, min_score: float):
-    """Token rows, token prefixes, character prefixes and character sets of distinct titles."""
-    num, den = min_score, 200 - min_score
-    toks = _tokens(titles, key).where(F.size("_toks") > 0)
-    tok_rows = toks.select(key, F.explode("_toks").alias("tok"))
-    tok_df = tok_rows.groupBy("tok").agg(F.count("*").alias("df"))
-    weight = F.length("tok") + 1
-    ranked = tok_rows.join(tok_df, "tok").withColumn("w", weight)
-    total = F.sum("w").over(Window.partitionBy(key))
-    order = Window.partitionBy(key).orderBy("df", "tok")
-    before = F.coalesce(F.sum("w").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    tok_prefix = (ranked.withColumn("_total", total).withColumn("_before", before)
-                  .where(F.col("_before") * den <= (den - num) * (F.col("_total") - 1))
-                  .select(key, "tok"))
-
-    text = F.array_join(F.array_sort("_toks"), " ")
-    chars = toks.select(key, F.posexplode(F.split(text, "")).alias("pos", "ch")).where(F.col("ch") != "")
-    occ = F.row_number().over(Window.partitionBy(key, "ch").orderBy("pos"))
-    char_rows = chars.withColumn("occ", occ).select(key, "ch", "occ")
-    n = F.count("*").over(Window.partitionBy(key))
-    char_df = char_rows.groupBy("ch", "occ").agg(F.count("*").alias("df"))
-    c_order = Window.partitionBy(key).orderBy("df", "ch", "occ")
-    need = F.ceil(F.col("_n") * num / den - 1e-9)
-    char_prefix = (char_rows.join(char_df, ["ch", "occ"]).withColumn("_n", n)
-                   .withColumn("_r", F.row_number().over(c_order))
-                   .where(F.col("_r") <= F.col("_n") - need + 1)
-                   .select(key, "ch", "occ", "_n"))
-    char_sets = char_rows.groupBy(key).agg(F.collect_list(F.concat("ch", "occ")).alias("chars"))
-    return tok_rows, tok_prefix, char_prefix, char_sets
+def _pairs_of_group(min_score: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    def pairs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        left, right = (group.loc[group["_left"] == side, "_form"].tolist() for side in (True, False))
+        found = pd.DataFrame(similar_forms(left, right, min_score), columns=["_lf", "_rf", "score"])
+        for at, value in enumerate(key):
+            found.insert(at, group.columns[at], value)
+        return found
+    return pairs
 
 
 def similar_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
                   min_score: float = MIN_SCORE, block_keys=()) -> DataFrame:
-    """Pairs of titles scoring at least ``min_score``, with the score.
+    """Pairs of titles scoring at least ``min_score`` (above 0), with the score.
 
     ``left`` and ``right`` hold one title per row (plus optional ``block_keys``
     that pairs must share, such as a date, and that hold few titles each).
     Both sides may be the same table.
     """
-    block_keys = list(block_keys)
-    lt = left.select(*block_keys, F.col(left_key).alias("_l")).where(F.col("_l").isNotNull()).distinct()
-    rt = right.select(*block_keys, F.col(right_key).alias("_r")).where(F.col("_r").isNotNull()).distinct()
-    if block_keys:
-        cands = lt.join(rt, block_keys)
-        scored = (cands.select("_l", "_r").distinct()
-                  .withColumn("score", token_set_score_udf(F.col("_l"), F.col("_r"))).where(F.col("score") >= min_score))
-        return (cands.join(scored, ["_l", "_r"])
-                .select(*block_keys, F.col("_l").alias(left_key), F.col("_r").alias(right_key), "score"))
-    both = lt.select(F.col("_l").alias("_t")).unionByName(rt.select(F.col("_r").alias("_t"))).distinct()
-    tok_rows, tok_prefix, char_prefix, char_sets = _signatures(both, "_t", min_score)
-
-    def side(sig, name):
-        return sig.withColumnRenamed("_t", name)
-
-    c1 = side(tok_prefix, "_l").join(side(tok_rows, "_r"), "tok").select("_l", "_r")
-    c2 = side(tok_rows, "_l").join(side(tok_prefix, "_r"), "tok").select("_l", "_r")
-    # Texts too different in length, or with too few characters in common, cannot reach the score.
-    ahead = side(char_prefix, "_r").withColumnRenamed("_n", "_m")
-    near = F.least("_n", "_m") * (200 - min_score) >= F.greatest("_n", "_m") * min_score - 1e-6
-    close = side(char_prefix, "_l").join(ahead, ["ch", "occ"]).where(near).select("_l", "_r").distinct()
-    shared = F.size(F.array_intersect("chars", "_others"))
-    c3 = (close.join(side(char_sets, "_l"), "_l").join(side(char_sets, "_r").withColumnRenamed("chars", "_others"), "_r")
-          .where(shared * 200 >= (F.size("chars") + F.size("_others")) * min_score - 1e-6).select("_l", "_r"))
-    cands = (c1.unionByName(c2).unionByName(c3).distinct()
-             .join(lt.select("_l").distinct(), "_l").join(rt.select("_r").distinct(), "_r"))
-    return (cands.withColumn("score", token_set_score_udf(F.col("_l"), F.col("_r"))).where(F.col("score") >= min_score)
-            .select(F.col("_l").alias(left_key), F.col("_r").alias(right_key), "score"))
+    keys = list(block_keys)
+
+    def titles(df: DataFrame, key: str, name: str, form: str) -> DataFrame:
+        named = df.select(*keys, F.col(key).alias(name), title_form(F.col(key)).alias(form))
+        return named.where(F.col(form) != "").dropna(subset=keys or None).distinct()
+
+    lt, rt = titles(left, left_key, "_l", "_lf"), titles(right, right_key, "_r", "_rf")
+    lf, rf = (t.select(*keys, F.col(f).alias("_form")).distinct().withColumn("_left", F.lit(f == "_lf"))
+              for t, f in ((lt, "_lf"), (rt, "_rf")))
+    groups = keys
+    if not keys:
+        groups = ["_x", "_y"]
+        own, every = F.pmod(F.xxhash64("_form"), F.lit(BLOCKS)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))
+        lf = lf.select(own.alias("_x"), every.alias("_y"), "_form", "_left")
+        rf = rf.select(every.alias("_x"), own.alias("_y"), "_form", "_left")
+    both = lf.unionByName(rf)
+    fields = ", ".join(f"`{c}` {both.schema[c].dataType.simpleString()}" for c in groups)
+    # A fixed number of partitions: the groups are small, but their pairs take time.
+    scored = (both.repartition(BLOCKS * BLOCKS, *groups).groupBy(*groups)
+              .applyInPandas(_pairs_of_group(min_score), f"{fields}, _lf string, _rf string, score double"))
+    return (scored.select(*keys, "_lf", "_rf", "score").join(lt, [*keys, "_lf"]).join(rt, [*keys, "_rf"])
+            .select(*keys, F.col("_l").alias(left_key), F.col("_r").alias(right_key), "score"))
 
 
 def resolve_films_exact(titles: DataFrame, dim_film: DataFrame) -> DataFrame:
