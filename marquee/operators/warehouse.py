@@ -215,9 +215,10 @@ def register_new_films(cast: DataFrame, dim_film: DataFrame, min_score: float =
 
     Titles are taken in order of their first row. Each joins the earliest new
     film with the same lower-cased title, else the best new film scoring at
-    least ``min_score`` (ties to the earliest), else registers a film. That is
-    the lexicographically first independent set of the similarity graph, so
-    the graph is built with the blocked similarity join and solved in rounds.
+    least ``min_score`` (ties to the earliest), else registers a film. Only the
+    first title of a form can do so, as later ones match whatever it matched.
+    The films are the lexicographically first independent set of the forms'
+    similarity graph, which is solved in rounds.
 
     Returns one row per unmatched title: the registering title, its film rank
     and key (maximum existing key plus rank) and the registering row's date.
@@ -226,36 +227,25 @@ def register_new_films(cast: DataFrame, dim_film: DataFrame, min_score: float =
     spark = cast.sparkSession
     ensure_checkpoint_dir(spark)
     un = unmatched_titles(cast, dim_film, resolved)
-    nodes = dense_rank_total(un, ["written_at", "file_name", "line_no", "title"], out="ord").checkpoint()
-    pairs = M.similar_pairs(nodes, "title", nodes, "title", min_score)
-    lowered = nodes.select(F.lower("title").alias("low"), "title", "ord")
-    same = (lowered.alias("a").join(lowered.alias("b"), "low")
-            .where(F.col("a.ord") < F.col("b.ord"))
-            .select(F.col("a.title").alias("t1"), F.col("b.title").alias("t2"), F.lit(100.0).alias("score"),
-                    F.lit(True).alias("same")))
-    fuzzy = pairs.toDF("t1", "t2", "score").where(F.col("t1") != F.col("t2")).withColumn("same", F.lit(False))
-    o1 = nodes.select(F.col("title").alias("t1"), F.col("ord").alias("o1"))
-    o2 = nodes.select(F.col("title").alias("t2"), F.col("ord").alias("o2"))
-    both = same.unionByName(fuzzy).join(o1, "t1").join(o2, "t2")
-    edges = (both.select(F.least("o1", "o2").alias("lo"), F.greatest("o1", "o2").alias("hi"), "score",
-                         F.col("same"))
-             .groupBy("lo", "hi").agg(F.max("score").alias("score"), F.max("same").alias("same"))).checkpoint()
-    status = first_independent_set(spark, nodes, edges)
-    films = dense_rank_total(status.where("inset").select("ord"), ["ord"], out="film_rank").checkpoint()
-    # each non-registering title joins its best earlier registered neighbour
-    cand = (edges.join(films.select(F.col("ord").alias("lo"), "film_rank"), "lo")
-            .join(status.where(~F.col("inset")).select(F.col("ord").alias("hi")), "hi"))
-    best = cand.groupBy("hi").agg(F.min_by("lo", F.struct(~F.col("same"), -F.col("score"), F.col("lo"))).alias("lo"))
-    assign = (films.select(F.col("ord").alias("member"), F.col("ord").alias("lo"))
-              .unionByName(best.select(F.col("hi").alias("member"), "lo")))
-    max_key = max_value(dim_film, "film_key")
-    reg = nodes.select(F.col("ord").alias("lo"), F.col("title").alias("new_film_title"), F.col("date").alias("valid_from"))
-    out = (assign.join(films.select(F.col("ord").alias("lo"), "film_rank"), "lo")
-           .join(reg, "lo")
-           .join(nodes.select(F.col("ord").alias("member"), "title"), "member")
-           .select("title", "new_film_title", "film_rank", (F.lit(max_key) + F.col("film_rank")).alias("film_key"),
-                   "valid_from"))
-    return out.checkpoint()
+    form, low = M.title_form(F.col("title")), F.lower("title")
+    nodes = (dense_rank_total(un, ["written_at", "file_name", "line_no", "title"], out="ord")
+             .select("ord", "title", "date", F.when(form != "", form).otherwise(low).alias("form"), low.alias("low")).checkpoint())
+    firsts = nodes.groupBy("form").agg(F.min("ord").alias("lo"))
+    others = firsts.select(F.col("form").alias("other"), F.col("lo").alias("hi"))
+    near = (M.similar_pairs(firsts, "form", others, "other", min_score).where("form != other")
+            .join(firsts, "form").join(others, "other").checkpoint())
+    status = first_independent_set(spark, firsts.select(F.col("lo").alias("ord")), near.where("lo < hi").select("lo", "hi"))
+    ranks = dense_rank_total(status.where("inset").select(F.col("ord").alias("lo")), ["lo"], out="film_rank")
+    films = (nodes.select(F.col("ord").alias("lo"), F.col("title").alias("new_film_title"), F.col("date").alias("valid_from"),
+                          F.col("low").alias("film_low")).join(ranks, "lo"))
+    alike = near.select("lo", F.col("other").alias("form"), "score").unionByName(firsts.select("lo", "form", F.lit(100.0).alias("score")))
+    # each title joins the best film registered by then; a registering title has only its own
+    best = F.struct(F.col("low") != F.col("film_low"), -F.col("score"), F.col("lo"))
+    film = F.struct("new_film_title", "film_rank", "valid_from")
+    out = (films.join(alike, "lo").join(nodes.select("ord", "title", "form", "low"), "form").where("lo <= ord")
+           .groupBy("title").agg(F.min_by(film, best).alias("f")))
+    return out.select("title", "f.new_film_title", "f.film_rank", (F.lit(max_value(dim_film, "film_key")) + F.col("f.film_rank")).alias("film_key"),
+                      "f.valid_from").checkpoint()
 
 
 def new_film_rows(registered: DataFrame, created_at=None) -> DataFrame:
