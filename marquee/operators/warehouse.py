@@ -156,9 +156,10 @@ def resolve_existing(cast: DataFrame, dim_film: DataFrame) -> DataFrame:
     """Distinct chart titles (with first-row order and date) resolved against current films.
 
     Exact lower-case lookup first, then the blocked fuzzy match for the rest.
-    The result is persisted because loads use it twice.
+    The result is persisted because loads use it twice. So are the titles, as
+    every step here starts from them and would read the whole chart again.
     """
-    titles = chart_titles_in_order(cast)
+    titles = chart_titles_in_order(cast).persist()
     exact = M.resolve_films_exact(titles, dim_film)
     missing = exact.where(F.col("film_key").isNull()).select("title")
     fuzzy = M.resolve_films_fuzzy(missing, dim_film)
@@ -352,8 +353,9 @@ def backfill_cinemas(fact: DataFrame, dim_film: DataFrame, cast: DataFrame, min_
                        & (F.col("source").isNull() | (src == "CINEGURU")))
             .withColumn("date_key", D.key_from_date("date"))
             .withColumn("c_title", F.lower("title")))
+    arts = arts.join(targets.select("date_key").distinct(), "date_key", "left_semi")
     last = first_by(arts.select("date_key", "c_title", "cinemas", "gross_eur", "written_at", "file_name", "line_no"),
-                    ["date_key", "c_title"], ["written_at", "file_name", "line_no"], descending=True)
+                    ["date_key", "c_title"], ["written_at", "file_name", "line_no"], descending=True).persist()
     pairs = M.similar_pairs(targets, "t_title", last, "c_title", min_score, block_keys=["date_key"])
     scored = targets.join(pairs, ["date_key", "t_title"]).join(last, ["date_key", "c_title"])
     best = scored.groupBy("date_key", "film_key", "source_key").agg(
