@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import warehouse as W
+from marquee.plans import jobs
 
 AT = dt.datetime(2024, 3, 9)
 DAYS = [dt.date(2024, 3, n) for n in (4, 5, 6)]
@@ -43,3 +44,12 @@ def test_a_load_reads_the_chart_for_titles_and_for_facts(counted_chart, stored):
     new, _, _ = W.load_daily_fact(chart, *stored)
     assert len(new.collect()) == lines
     assert read.value <= 2 * lines
+
+
+def test_a_repair_reads_the_chart_once(spark, counted_chart, stored):
+    chart, read, lines = counted_chart
+    log = spark.createDataFrame([(day, None, None) for day in DAYS[:2]], "log_date date, resolved_at timestamp_ntz, notes string")
+    summary = jobs.repair_pending_days(log, chart, *stored, AT)["summary"].collect()
+    assert sorted((r["log_date"], r["article_rows"], r["facts_inserted"], r["films_filled"]) for r in summary) == [
+        (DAYS[0], 3, 3, 1), (DAYS[1], 3, 3, 0)]
+    assert read.value <= lines
