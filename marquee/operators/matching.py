@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +30,14 @@ def title_form(title: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(F.filter(tokens, lambda t: t != ""))), " ")
 
 
-def _pairs_of_group(min_score: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    def pairs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        left, right = (group.loc[group["_left"] == side, "_form"].tolist() for side in (True, False))
-        found = pd.DataFrame(similar_forms(left, right, min_score), columns=["_lf", "_rf", "score"])
-        for at, value in enumerate(key):
-            found.insert(at, group.columns[at], value)
-        return found
+def _pairs_of_group(keys: list[str], min_score: float) -> Callable[[tuple, pa.Table], pa.Table]:
+    def pairs(key: tuple, group: pa.Table) -> pa.Table:
+        left, right = (group.filter(pc.equal(group["_left"], side))["_form"].to_pylist() for side in (True, False))
+        found = list(similar_forms(left, right, min_score))
+        columns = {name: pa.repeat(value, len(found)) for name, value in zip(keys, key)}
+        for at, (name, kind) in enumerate((("_lf", pa.string()), ("_rf", pa.string()), ("score", pa.float64()))):
+            columns[name] = pa.array([pair[at] for pair in found], kind)
+        return pa.table(columns)
     return pairs
 
 
@@ -66,7 +68,7 @@ def similar_pairs(left: DataFrame, left_key: str, right: DataFrame, right_key: s
     fields = ", ".join(f"`{c}` {both.schema[c].dataType.simpleString()}" for c in groups)
     # A fixed number of partitions: the groups are small, but their pairs take time.
     scored = (both.repartition(BLOCKS * BLOCKS, *groups).groupBy(*groups)
-              .applyInPandas(_pairs_of_group(min_score), f"{fields}, _lf string, _rf string, score double"))
+              .applyInArrow(_pairs_of_group(groups, min_score), f"{fields}, _lf string, _rf string, score double"))
     return (scored.select(*keys, "_lf", "_rf", "score").join(lt, [*keys, "_lf"]).join(rt, [*keys, "_rf"])
             .select(*keys, F.col("_l").alias(left_key), F.col("_r").alias(right_key), "score"))
 

@@ -182,9 +182,10 @@ def enrich_films(warehouse: Warehouse, catalog_search: DataFrame, catalog_detail
 
 def audited_runs(tables: Tables, warehouse: Warehouse, run: RunLog, at: dt.datetime) -> DataFrame:
     """Load a chart, fill cinemas and enrich films; per run, rows offered, inserted, updated and dropped."""
-    cast = CH.cast_chart(tables.chart_csv)
+    cast = CH.cast_chart(tables.chart_csv).persist()
     load_facts(warehouse, cast, run, at)
     fill_cinemas(warehouse, cast, run)
+    cast.unpersist()
     enrich_films(warehouse, tables.catalog_search, tables.catalog_details, run)
     return run.report().where(F.col("run").isin("load", "backfill", "enrichment"))
 
