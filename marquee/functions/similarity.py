@@ -16,8 +16,8 @@ Only the groups of titles and pairs produced by Spark reach these functions.
 from __future__ import annotations
 
 import difflib
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -65,24 +65,31 @@ def token_set_score(x, y) -> float:
     return max(_ratio(i_txt, ix), _ratio(i_txt, iy), _ratio(ix, iy))
 
 
-def _overlap(left: list[dict], right: list[dict], most: int) -> np.ndarray:
-    """Sum of the smaller counts of all shared items, at most ``most``, for each pair of two lists of counts."""
-    found = defaultdict(lambda: ([], [], [], []))
-    for side, counts in ((0, left), (2, right)):
-        for i, items in enumerate(counts):
-            for item, n in items.items():
-                found[item][side].append(i)
-                found[item][side + 1].append(n)
-    kind = np.min_scalar_type(-most - 1)
-    out = np.zeros((len(left), len(right)), kind)
-    for i, a, j, b in found.values():
-        if 2 * len(i) > len(left) and 2 * len(j) > len(right):  # whole rows are faster than picked cells
-            x, y = np.zeros(len(left), kind), np.zeros(len(right), kind)
-            x[i], y[j] = a, b
-            out += np.minimum.outer(x, y)
-        elif i and j:
-            out[np.ix_(i, j)] += np.minimum.outer(np.array(a, kind), np.array(b, kind))
-    return out
+def _shared_weight(left: list[set], right: list[set], weight: Callable[..., int]) -> np.ndarray:
+    """Total weight of the items that each pair of two lists of sets has in common, as one matrix product."""
+    column = {item: n for n, item in enumerate(set().union(*left) & set().union(*right))}
+
+    def matrix(sets: list[set], value: Callable[..., int]) -> np.ndarray:
+        cells = [(row, column[item], value(item)) for row, items in enumerate(sets) for item in items if item in column]
+        out = np.zeros((len(sets), len(column)), np.float32)  # exact for whole numbers of this size
+        if cells:
+            rows, columns, values = zip(*cells)
+            out[rows, columns] = values
+        return out
+
+    return matrix(left, weight) @ matrix(right, lambda item: 1).T
+
+
+def _characters(text: str) -> set[tuple[str, int]]:
+    """Each character with its turn, so that common items count repeated characters too."""
+    return {(char, turn) for char, count in Counter(text).items() for turn in range(count)}
+
+
+def _joined_ratio(x: str, y: str) -> float:
+    """r(I+A, I+B) of two texts of distinct tokens. Both start with I, so only A and B need comparing."""
+    shared = set(x.split()) & set(y.split())
+    a, b = (" ".join(t for t in text.split() if t not in shared) for text in (x, y))
+    return 200.0 * (sum(len(t) + 1 for t in shared) + lcs_length(a, b)) / (len(x) + len(y))
 
 
 def similar_forms(left: list[str], right: list[str], least: float, block: int = 1000) -> Iterator[tuple[str, str, float]]:
@@ -93,18 +100,25 @@ def similar_forms(left: list[str], right: list[str], least: float, block: int =
     lengths alone. The ratio of I+A and I+B is only worked out for pairs whose
     shared characters, in any order, are enough for it.
     """
-    for x in (left[i:i + block] for i in range(0, len(left), block)):
-        for y in (right[j:j + block] for j in range(0, len(right), block)):
-            n, m = (np.array([len(t) for t in side]) for side in (x, y))
-            most = int(max(n.max(), m.max()))
-            words = [[{w: len(w) + 1 for w in t.split()} for t in side] for side in (x, y)]
-            shared = np.maximum(_overlap(*words, most + 1).astype(int) - 1, 0)
-            score = 200.0 * shared / np.maximum(shared + np.minimum.outer(n, m), 1)
-            bound = 200.0 * _overlap([Counter(t) for t in x], [Counter(t) for t in y], most) / np.maximum(np.add.outer(n, m), 1)
-            for i, j in zip(*np.nonzero((bound >= least) & (bound > score))):
-                score[i, j] = token_set_score(x[i], y[j])
-            for i, j in zip(*np.nonzero(score >= least)):
-                yield x[i], y[j], float(score[i, j])
+    def prepared(texts: list[str]) -> list[tuple]:
+        parts = (texts[at:at + block] for at in range(0, len(texts), block))
+        return [(part, np.array([len(t) for t in part], np.float32), [set(t.split()) for t in part],
+                 [_characters(t) for t in part]) for part in parts]
+
+    near = least * (1 - 1e-5)  # single precision finds candidates, double precision decides
+    others = prepared(right)
+    for x, n, x_words, x_chars in prepared(left):
+        for y, m, y_words, y_chars in others:
+            shared = np.maximum(_shared_weight(x_words, y_words, lambda word: len(word) + 1) - 1, 0)
+            chars = _shared_weight(x_chars, y_chars, lambda item: 1)
+            i, j = np.nonzero(((200 - near) * shared >= near * np.minimum.outer(n, m)) | (200 * chars >= near * np.add.outer(n, m)))
+            size_x, size_y = n[i].astype(float), m[j].astype(float)
+            score = 200.0 * shared[i, j] / (shared[i, j] + np.minimum(size_x, size_y))
+            bound = 200.0 * chars[i, j] / (size_x + size_y)
+            for at in np.nonzero((bound >= least) & (bound > score))[0]:
+                score[at] = max(score[at], _joined_ratio(x[i[at]], y[j[at]]))
+            for at in np.nonzero(score >= least)[0]:
+                yield x[i[at]], y[j[at]], float(score[at])
 
 
 def gestalt_ratio(a, b) -> float:

@@ -3,7 +3,8 @@
 import datetime as dt
 import random
 
-from marquee.functions.similarity import similar_forms, token_set_score
+from marquee.functions import similarity
+from marquee.functions.similarity import lcs_length, similar_forms, token_set_score
 from marquee.operators import matching as M
 from marquee.operators import warehouse as W
 from test_registration import brute_force
@@ -24,6 +25,14 @@ def test_all_pairs_across_blocks():
         assert len(found) == len(expected) and set(found) == expected
 
 
+def test_only_differing_words_are_compared_letter_by_letter(monkeypatch):
+    compared = []
+    monkeypatch.setattr(similarity, "lcs_length", lambda a, b: compared.append((a, b)) or lcs_length(a, b))
+    long = " ".join(f"parola{n}" for n in range(10, 40))
+    (pair,) = similar_forms([f"{long} perduta"], [f"{long} perduto"], 85.0)
+    assert pair[2] == token_set_score(*pair[:2]) and compared[0] == ("perduta", "perduto")
+
+
 def test_pairs_keep_every_spelling_and_stay_within_their_day(spark):
     rows = [(1, "Il Lupo"), (1, "lupo  IL"), (2, "il lupo"), (None, "il lupo"), (1, None), (1, " ")]
     left = spark.createDataFrame(rows, "day int, title string")
