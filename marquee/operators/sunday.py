@@ -21,7 +21,7 @@ def sunday_residual(web_pages: DataFrame, fact: DataFrame, dim_film: DataFrame,
     """Sunday chart rows for Sundays that need and allow reconstruction."""
     rebuild = FA.sundays_to_rebuild(fact)
     ready = FA.sunday_preflight(rebuild, fact).where(~F.col("blocked")).select("sunday")
-    links = P.weekend_article_lookup(web_pages).join(ready, "sunday")
+    links = P.weekend_article_lookup(web_pages).join(ready, "sunday").persist()  # read twice, and costs a parse of all pages
     snaps = P.latest_page_snapshots(web_pages).join(links.select(F.col("href").alias("url")).distinct(), "url", "left_semi")
     parsed = P.parse_article_pages(snaps.select("url", "fetched_at", "html"))
     weekend = (P.chart_entries(parsed, formats).where(F.col("gross_eur").isNotNull())
