@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -36,6 +37,18 @@ def test_repeated_positions_equal_a_count_of_all_strings():
             assert found[i] == (times[data[i:i + length]] > 1)
 
 
+def test_search_needs_little_memory_with_many_different_bytes():
+    data = np.random.default_rng(3).integers(0, 200, 1 << 18, dtype=np.uint8)
+    data[-2000:-1000] = data[:1000]
+    data[-1] = 254
+    tracemalloc.start()
+    found = repeated_positions(data, 400)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.flatnonzero(found).tolist() == [*range(601), *range(len(data) - 2000, len(data) - 1399)]
+    assert peak < 400 * len(data)
+
+
 def test_equals_the_dictionary_of_windows(spark, monkeypatch):
     dice = random.Random(2)
     sentence = lambda n: "".join(dice.choices("abcdefgé ß", k=n))
